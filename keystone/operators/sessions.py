@@ -59,7 +59,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
     in_chunk = Window.partitionBy(*keys, "_c").orderBy("_t", *(["_d"] if distinct_by else []))
     if distinct_by:
         same = (F.lag("_d").over(in_chunk) == F.col("_d")) & (F.lag("_t").over(in_chunk) == F.col("_t"))
-        rows = rows.where(~F.coalesce(same, F.lit(False)))
+        rows = rows.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy"))
     prev_t = F.coalesce(F.lag("_t").over(in_chunk), F.col("_prev_chunk_t"))
     rows = rows.withColumn("_break", (prev_t.isNull() | ((F.col("_t") - prev_t) > gap_us)).cast("int"))
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keystone.functions.columns import utc_day
 from keystone.operators.datelist import (active_days, advance_datelist, advance_datelist_range,
                                          datelist, datelist_epochs, reduce_monthly)
+from keystone.operators.dedup import pick_one
 from keystone.operators.graph import to_vertices
 from keystone.plans.resumable import code_fingerprint, day_range, run_steps
 from keystone.session import work_path
@@ -23,6 +24,10 @@ from keystone.sources.sinks import publish, write_parquet
 from keystone.sources.tables import read_table
 
 SPAN_START = dt.date(2023, 1, 1)
+
+# DuckDB: the first arrival of each event_id, as events_once keeps it.
+EVENT_FIRST_ARRIVALS = ("(SELECT * FROM web_events QUALIFY row_number() OVER "
+                   "(PARTITION BY event_id ORDER BY received_at, url) = 1)")
 SPAN_END = dt.date(2023, 6, 30)
 
 
@@ -35,9 +40,12 @@ def between_days(df: DataFrame, first: dt.date, last: dt.date, ts: str = "event_
 
 
 def events_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per event_id with ``columns`` (received_at excluded: copies differ only there)."""
+    """One row per event_id with ``columns``: its first arrival (earliest received_at, then
+    smaller url), so an id that is reused for a different event still counts once, the same
+    way every time. A partial aggregate: copies of one id combine before the shuffle."""
     cols = ["event_id", *[c for c in columns if c != "event_id"]]
-    return read_table(spark, data_dir, "web_events").select(*cols).dropDuplicates(["event_id"])
+    ev = read_table(spark, data_dir, "web_events")
+    return pick_one(ev, ["event_id"], ["received_at", "url"], columns=cols)
 
 
 def devices_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def host_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_datelist_incremental(spark: SparkSession, data_dir: str, first: dt.date = SPAN_START,
-                              last: dt.date = SPAN_END, chunk_days: int = 31) -> DataFrame:
+                              last: dt.date = SPAN_END, chunk_days: int = 61) -> DataFrame:
     """Advance the host date list one day at a time, storing each day's state as a snapshot.
 
     Days run in chunks (see ``resumable``); the returned rows are the state after ``last``.
@@ -150,10 +158,10 @@ def host_activity_reduced(spark: SparkSession, data_dir: str, since: dt.date = S
                    columns=["month", "host", "hit_array", "unique_visitors"])
 
 
-HOST_ACTIVITY_REDUCED_SQL = """
-WITH d AS (SELECT host, CAST(event_time AS DATE) AS day, COUNT(DISTINCT event_id) AS hits,
+HOST_ACTIVITY_REDUCED_SQL = f"""
+WITH d AS (SELECT host, CAST(event_time AS DATE) AS day, COUNT(*) AS hits,
                   COUNT(DISTINCT user_id) AS visitors
-           FROM web_events WHERE CAST(event_time AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
+           FROM {EVENT_FIRST_ARRIVALS} WHERE CAST(event_time AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
            GROUP BY 1, 2),
 m AS (SELECT DISTINCT host, CAST(date_trunc('month', day) AS DATE) AS month FROM d),
 g AS (SELECT m.month, m.host, CAST(s.day AS DATE) AS day FROM m,
@@ -196,7 +204,7 @@ def users_cumulated_daily(spark: SparkSession, data_dir: str, day: dt.date = dt.
 
 
 def users_cumulated_backfill(spark: SparkSession, data_dir: str, first: dt.date = SPAN_START,
-                             last: dt.date = SPAN_END, chunk_days: int = 31) -> DataFrame:
+                             last: dt.date = SPAN_END, chunk_days: int = 61) -> DataFrame:
     """Every daily state of users_cumulated from ``first`` to ``last``, one partition per day;
     after a stop the run resumes from the last complete chunk of days."""
     path = work_path(spark, data_dir, "users_cumulated_backfill", code_fingerprint(), f"{first}_{last}")
@@ -251,15 +259,14 @@ def approx_daily_unique_visitors(spark: SparkSession, data_dir: str, rsd: float
                  F.count(F.lit(1)).alias("events")))
 
 
-EVENTS_BY_BROWSER_DAILY_SQL = """
-SELECT CAST(e.event_time AS DATE) AS day, d.browser_type, COUNT(DISTINCT e.event_id) AS events,
+EVENTS_BY_BROWSER_DAILY_SQL = f"""
+SELECT CAST(e.event_time AS DATE) AS day, d.browser_type, COUNT(*) AS events,
        COUNT(DISTINCT e.user_id) AS users
-FROM web_events e JOIN (SELECT DISTINCT device_id, browser_type FROM devices) d ON e.device_id = d.device_id
+FROM {EVENT_FIRST_ARRIVALS} e JOIN (SELECT DISTINCT device_id, browser_type FROM devices) d ON e.device_id = d.device_id
 GROUP BY 1, 2
 """
-DAILY_HOST_UNIQUE_VISITORS_SQL = """
+DAILY_HOST_UNIQUE_VISITORS_SQL = f"""
 SELECT CAST(event_time AS DATE) AS day, host, COUNT(DISTINCT user_id) AS visitors,
-       COUNT(DISTINCT event_id) AS events,
-       COUNT(DISTINCT CASE WHEN user_id IS NULL THEN event_id END) AS anonymous_events
-FROM web_events GROUP BY 1, 2
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE user_id IS NULL) AS anonymous_events
+FROM {EVENT_FIRST_ARRIVALS} GROUP BY 1, 2
 """

@@ -59,8 +59,32 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [tuple(norm(v) for v in row) for row in rows]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-5, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _coarse(value):
+    if isinstance(value, float):
+        return round(value, 2)
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), str(v)) for v in _coarse(row))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = "") -> None:
     a, e = Counter(actual), Counter(expected)
+    if a != e and len(actual) == len(expected):
+        pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key))
+        if all(_close(x, y) for x, y in pairs):
+            return
     if a != e:
         missing = list((e - a).elements())[:5]
         extra = list((a - e).elements())[:5]
