@@ -7,50 +7,117 @@ from pyspark.sql.types import StructType
 
 from keystone.session import ensure_utc
 
-# Documented column names and types of the twelve raw tables, as DDL.
+# Documented column names and types of the twelve raw tables.
+TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
+    "web_events": [
+        ("event_id", "BIGINT"),
+        ("user_id", "BIGINT"),
+        ("device_id", "BIGINT"),
+        ("ip", "STRING"),
+        ("host", "STRING"),
+        ("url", "STRING"),
+        ("referrer", "STRING"),
+        ("event_type", "STRING"),
+        ("event_time", "TIMESTAMP"),
+        ("received_at", "TIMESTAMP"),
+    ],
+    "devices": [
+        ("device_id", "BIGINT"),
+        ("browser_type", "STRING"),
+        ("browser_version_major", "INT"),
+        ("os_type", "STRING"),
+        ("device_type", "STRING"),
+    ],
+    "game_details": [
+        ("game_id", "BIGINT"),
+        ("team_id", "BIGINT"),
+        ("team_abbreviation", "STRING"),
+        ("team_city", "STRING"),
+        ("player_id", "BIGINT"),
+        ("player_name", "STRING"),
+        ("season", "INT"),
+        ("game_date", "DATE"),
+        ("win_loss", "STRING"),
+        ("start_position", "STRING"),
+        ("comment", "STRING"),
+        ("min", "STRING"),
+        ("pts", "INT"),
+        ("reb", "INT"),
+        ("ast", "INT"),
+    ],
+    "teams": [
+        ("team_id", "BIGINT"),
+        ("abbreviation", "STRING"),
+        ("nickname", "STRING"),
+        ("city", "STRING"),
+        ("arena", "STRING"),
+        ("yearfounded", "BIGINT"),
+    ],
+    "players_scd": [
+        ("player_name", "STRING"),
+        ("scoring_class", "STRING"),
+        ("is_active", "BOOLEAN"),
+        ("start_season", "INT"),
+        ("end_season", "INT"),
+    ],
+    "actor_films": [
+        ("actor", "STRING"),
+        ("actorid", "STRING"),
+        ("film", "STRING"),
+        ("year", "INT"),
+        ("votes", "INT"),
+        ("rating", "FLOAT"),
+        ("filmid", "STRING"),
+    ],
+    "matches": [
+        ("match_id", "STRING"),
+        ("mapid", "STRING"),
+        ("is_team_game", "BOOLEAN"),
+        ("playlist_id", "STRING"),
+        ("completion_date", "TIMESTAMP"),
+    ],
+    "match_details": [
+        ("match_id", "STRING"),
+        ("player_gamertag", "STRING"),
+        ("spartan_rank", "INT"),
+        ("player_total_kills", "INT"),
+        ("player_total_deaths", "INT"),
+        ("player_total_assists", "INT"),
+        ("did_win", "INT"),
+    ],
+    "medals_matches_players": [
+        ("match_id", "STRING"),
+        ("player_gamertag", "STRING"),
+        ("medal_id", "BIGINT"),
+        ("count", "INT"),
+    ],
+    "medals": [
+        ("medal_id", "BIGINT"),
+        ("name", "STRING"),
+        ("classification", "STRING"),
+        ("difficulty", "INT"),
+        ("description", "STRING"),
+    ],
+    "subscriptions": [
+        ("account_id", "BIGINT"),
+        ("month", "DATE"),
+        ("plan", "STRING"),
+        ("seats", "INT"),
+        ("revenue", "DECIMAL(18,2)"),
+    ],
+    "expenses": [
+        ("expense_id", "BIGINT"),
+        ("booked_on", "DATE"),
+        ("team", "STRING"),
+        ("category", "STRING"),
+        ("amount", "DECIMAL(18,2)"),
+        ("description", "STRING"),
+    ],
+}
+
+# The same schemas as DDL strings.
 TABLE_SCHEMAS: dict[str, str] = {
-    "web_events": (
-        "event_id BIGINT, user_id BIGINT, device_id BIGINT, ip STRING, host STRING, url STRING, "
-        "referrer STRING, event_type STRING, event_time TIMESTAMP, received_at TIMESTAMP"
-    ),
-    "devices": (
-        "device_id BIGINT, browser_type STRING, browser_version_major INT, os_type STRING, "
-        "device_type STRING"
-    ),
-    "game_details": (
-        "game_id BIGINT, team_id BIGINT, team_abbreviation STRING, team_city STRING, player_id BIGINT, "
-        "player_name STRING, season INT, game_date DATE, win_loss STRING, start_position STRING, "
-        "comment STRING, min STRING, pts INT, reb INT, ast INT"
-    ),
-    "teams": (
-        "team_id BIGINT, abbreviation STRING, nickname STRING, city STRING, arena STRING, "
-        "yearfounded BIGINT"
-    ),
-    "players_scd": (
-        "player_name STRING, scoring_class STRING, is_active BOOLEAN, start_season INT, end_season INT"
-    ),
-    "actor_films": (
-        "actor STRING, actorid STRING, film STRING, year INT, votes INT, rating FLOAT, filmid STRING"
-    ),
-    "matches": (
-        "match_id STRING, mapid STRING, is_team_game BOOLEAN, playlist_id STRING, "
-        "completion_date TIMESTAMP"
-    ),
-    "match_details": (
-        "match_id STRING, player_gamertag STRING, spartan_rank INT, player_total_kills INT, "
-        "player_total_deaths INT, player_total_assists INT, did_win INT"
-    ),
-    "medals_matches_players": "match_id STRING, player_gamertag STRING, medal_id BIGINT, count INT",
-    "medals": (
-        "medal_id BIGINT, name STRING, classification STRING, difficulty INT, description STRING"
-    ),
-    "subscriptions": (
-        "account_id BIGINT, month DATE, plan STRING, seats INT, revenue DECIMAL(18,2)"
-    ),
-    "expenses": (
-        "expense_id BIGINT, booked_on DATE, team STRING, category STRING, amount DECIMAL(18,2), "
-        "description STRING"
-    ),
+    t: ", ".join(f"{c} {ty}" for c, ty in cols) for t, cols in TABLE_COLUMNS.items()
 }
 
 # Natural keys of the raw tables; repeated keys are redelivered or copied rows.
