@@ -345,3 +345,20 @@ def player_game_edges(spark: SparkSession, data_dir: str) -> DataFrame:
                    columns=["player_id", "game_id", "team_id", "pts", "start_position", "min"])
     return to_edges(one, "player_id", "player", "game_id", "game", "plays_in", {
         "pts": "pts", "team_id": "team_id", "start_position": "start_position", "min": "min"})
+
+
+TEAM_VERTICES_SQL = """
+SELECT team_id AS identifier, 'team' AS type,
+  MAP {'abbreviation': abbreviation, 'nickname': nickname, 'city': city, 'arena': arena,
+       'year_founded': CAST(yearfounded AS VARCHAR)} AS properties
+FROM teams QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY nickname DESC, arena DESC,
+                                      abbreviation DESC, city DESC, yearfounded DESC) = 1
+"""
+PLAYER_GAME_EDGES_SQL = """
+SELECT player_id AS subject_identifier, 'player' AS subject_type, game_id AS object_identifier, 'game' AS object_type,
+  'plays_in' AS edge_type,
+  MAP {'pts': CAST(pts AS VARCHAR), 'team_id': CAST(team_id AS VARCHAR), 'start_position': start_position,
+       'min': min} AS properties
+FROM (SELECT DISTINCT * FROM game_details)
+QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY team_id) = 1
+"""
