@@ -143,11 +143,12 @@ WITH o AS (SELECT *, MAX(event_time) OVER (ORDER BY received_at RANGE BETWEEN UN
 m AS (SELECT *, COALESCE(event_time + INTERVAL 5 MINUTE <= watermark, FALSE) AS dropped FROM o)
 """
 _SESSIONS_OF = """
+t0 AS (SELECT DISTINCT ip, host, event_time FROM {src}),
 s0 AS (SELECT *, CASE WHEN LAG(event_time) OVER w IS NULL OR event_time - LAG(event_time) OVER w > INTERVAL 5 MINUTE
-                 THEN 1 ELSE 0 END AS brk FROM {src} WINDOW w AS (PARTITION BY ip, host ORDER BY event_time, received_at, event_id, url)),
-s1 AS (SELECT *, SUM(brk) OVER (PARTITION BY ip, host ORDER BY event_time, received_at, event_id, url ROWS UNBOUNDED PRECEDING) AS sid FROM s0),
-ss AS (SELECT ip, host, MIN(event_time) AS session_start, MAX(event_time) + INTERVAL 5 MINUTE AS session_end,
-              COUNT(*) AS events FROM s1 GROUP BY ip, host, sid)
+                 THEN 1 ELSE 0 END AS brk FROM t0 WINDOW w AS (PARTITION BY ip, host ORDER BY event_time)),
+s1 AS (SELECT *, SUM(brk) OVER (PARTITION BY ip, host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM s0),
+ss AS (SELECT r.ip, r.host, MIN(r.event_time) AS session_start, MAX(r.event_time) + INTERVAL 5 MINUTE AS session_end,
+              COUNT(*) AS events FROM {src} r JOIN s1 USING (ip, host, event_time) GROUP BY r.ip, r.host, s1.sid)
 """
 WEB_SESSIONS_BATCH_SQL = "WITH " + _SESSIONS_OF.format(src="web_events") + " SELECT * FROM ss"
 WATERMARK_DROPPED_EVENTS_SQL = _WM_SQL + """
