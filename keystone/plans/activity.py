@@ -253,13 +253,14 @@ def engagement_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("events").cast("bigint").alias("events"), F.sum("clicks").cast("bigint").alias("clicks"))
 
 
-def fortnightly_report(spark: SparkSession, data_dir: str, anchor: dt.date = dt.date(2023, 1, 2)) -> DataFrame:
-    """Events, active users, signups and clicks per 14-day period anchored on ``anchor``."""
+def period_report(spark: SparkSession, data_dir: str, anchor: dt.date, days: int) -> DataFrame:
+    """Events, active users, signups and clicks per ``days``-day period anchored on ``anchor``
+    (periods before the anchor count backwards from it)."""
     ev = events_once(spark, data_dir, "user_id", "event_type", "event_time")
     a = F.lit(anchor).cast("date")
 
     def period(ts):
-        return F.date_add(a, (F.floor(F.datediff(utc_day(ts), a) / 14) * 14).cast("int"))
+        return F.date_add(a, (F.floor(F.datediff(utc_day(ts), a) / days) * days).cast("int"))
 
     totals = ev.groupBy(period("event_time").alias("period_start")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("active_users"),
@@ -271,6 +272,16 @@ def fortnightly_report(spark: SparkSession, data_dir: str, anchor: dt.date = dt.
                       F.coalesce("signups", F.lit(0)).cast("bigint").alias("signups"), "clicks")
 
 
+def fortnightly_report(spark: SparkSession, data_dir: str, anchor: dt.date = dt.date(2023, 1, 2)) -> DataFrame:
+    """Fortnightly totals for investors: 14-day periods anchored on Monday ``anchor``."""
+    return period_report(spark, data_dir, anchor, 14)
+
+
+def weekly_activity_report(spark: SparkSession, data_dir: str, anchor: dt.date = dt.date(2023, 1, 2)) -> DataFrame:
+    """The same totals over 7-day periods starting on Mondays."""
+    return period_report(spark, data_dir, anchor, 7)
+
+
 _SESSIONS_SQL = f"""
 WITH e AS (SELECT * FROM {EVENT_FIRST_ARRIVALS} WHERE user_id IS NOT NULL),
 o AS (SELECT *, CASE WHEN LAG(event_time) OVER w IS NULL OR event_time - LAG(event_time) OVER w > INTERVAL 5 MINUTE
@@ -285,14 +296,17 @@ SELECT user_id, CAST(st AS DATE) AS day, COUNT(*) AS sessions,
        SUM(epoch(en) - epoch(st)) AS engaged_seconds, SUM(events) AS events, SUM(clicks) AS clicks
 FROM s GROUP BY 1, 2
 """
-FORTNIGHTLY_REPORT_SQL = f"""
-WITH e AS {EVENT_FIRST_ARRIVALS},
-p AS (SELECT *, CAST(DATE '2023-01-02' + 14 * CAST(floor((CAST(event_time AS DATE) - DATE '2023-01-02') / 14) AS INTEGER) AS DATE) AS period_start FROM e),
+_PERIOD_REPORT_SQL = """
+WITH e AS {events},
+p AS (SELECT *, CAST(DATE '2023-01-02' + {days} * CAST(floor((CAST(event_time AS DATE) - DATE '2023-01-02') / {days}) AS INTEGER) AS DATE) AS period_start FROM e),
 s AS (SELECT user_id, MIN(event_time) AS t FROM e WHERE user_id IS NOT NULL AND event_type = 'signup' GROUP BY 1),
-sp AS (SELECT CAST(DATE '2023-01-02' + 14 * CAST(floor((CAST(t AS DATE) - DATE '2023-01-02') / 14) AS INTEGER) AS DATE) AS period_start,
+sp AS (SELECT CAST(DATE '2023-01-02' + {days} * CAST(floor((CAST(t AS DATE) - DATE '2023-01-02') / {days}) AS INTEGER) AS DATE) AS period_start,
          COUNT(*) AS signups FROM s GROUP BY 1)
 SELECT p.period_start, COUNT(*) AS events, COUNT(DISTINCT user_id) AS active_users,
        COALESCE(MAX(sp.signups), 0) AS signups,
        COUNT(*) FILTER (WHERE event_type IN ('click', 'feed_click')) AS clicks
 FROM p LEFT JOIN sp USING (period_start) GROUP BY p.period_start
 """
+FORTNIGHTLY_REPORT_SQL = _PERIOD_REPORT_SQL.format(events=EVENT_FIRST_ARRIVALS, days=14)
+WEEKLY_ACTIVITY_REPORT_SQL = _PERIOD_REPORT_SQL.format(events=EVENT_FIRST_ARRIVALS, days=7)
+

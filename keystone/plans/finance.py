@@ -99,6 +99,20 @@ SELECT month, status, COUNT(*) AS accounts, SUM(sc)::BIGINT AS seat_change, SUM(
 FROM m GROUP BY 1, 2
 """
 
+def plan_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, seats and billed revenue per plan and month, to read movements against the mix."""
+    subs = subscriptions_once(spark, data_dir)
+    return subs.groupBy("month", "plan").agg(
+        F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("seats"), F.lit(0)).cast("bigint").alias("seats"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
+
+
+PLAN_MIX_MONTHLY_SQL = """
+SELECT month, plan, COUNT(*) AS accounts, COALESCE(SUM(seats), 0)::BIGINT AS seats,
+       COALESCE(SUM(revenue), 0)::DECIMAL(38,2) AS revenue
+FROM (SELECT DISTINCT * FROM subscriptions) GROUP BY 1, 2
+"""
+
 # ---------------------------------------------------------------- unit economics
 
 
