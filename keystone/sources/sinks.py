@@ -91,3 +91,9 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, key: Sequence[str],
     kept = current.join(batch.select(*key).distinct(), list(key), "left_anti")
     merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
     merged.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=props)
+
+
+def run_job(spark: SparkSession, source: str, transform, target: str) -> None:
+    """Read catalog table ``source``, apply ``transform`` (DataFrame -> DataFrame) and replace
+    the rows of catalog table ``target`` with the result."""
+    insert_overwrite(spark.table(source).transform(transform), target)

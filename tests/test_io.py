@@ -33,3 +33,14 @@ def test_insert_overwrite_replaces_rows(spark, tmp_path):
     insert_overwrite(spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string"), "overwrite_io_check")
     assert sorted(map(tuple, spark.table("overwrite_io_check").collect())) == [(2, "b"), (3, "c")]
     assert spark.table("overwrite_io_check").where(F.col("k") == 1).count() == 0
+
+
+def test_run_job_transforms_into_target(spark, tmp_path):
+    spark.createDataFrame([(1, 5), (1, 6), (2, 1)], "team bigint, pts int").write \
+        .option("path", str(tmp_path / "src")).saveAsTable("job_source_check")
+    spark.createDataFrame([], "team bigint, total bigint").write.option("path", str(tmp_path / "dst")) \
+        .saveAsTable("job_target_check")
+    from keystone.sources.sinks import run_job
+    run_job(spark, "job_source_check", lambda df: df.groupBy("team").agg(F.sum("pts").alias("total")),
+            "job_target_check")
+    assert sorted(map(tuple, spark.table("job_target_check").collect())) == [(1, 11), (2, 1)]
