@@ -49,31 +49,35 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, key: str, tracked: Seque
     Keys only in the snapshot open a row; keys missing from it stay open; closed rows pass.
     ``carry`` columns (such as a display name) are taken from the snapshot when present.
     Re-applying the same snapshot changes nothing.
+
+    One full outer join of the history with the snapshot (matching open rows only); every
+    joined row emits its one or two output rows through an array, so the history is read once.
     """
     day = F.lit(as_of).cast("date")
-    cols = [key, *carry, *tracked, "start_date", "end_date", "is_current"]
-    closed = history.where(F.col("end_date").isNotNull()).select(*cols)
-    open_rows = history.where(F.col("end_date").isNull()).select(*cols)
-    snap = snapshot.select(key, *[F.col(c).alias(f"_s_{c}") for c in [*carry, *tracked]],
-                           F.lit(True).alias("_in_snapshot"))
-    j = open_rows.withColumn("_in_history", F.lit(True)).join(snap, key, "full")
-    has_open = F.coalesce(F.col("_in_history"), F.lit(False))
-    has_snap = F.coalesce(F.col("_in_snapshot"), F.lit(False))
+    values = [*carry, *tracked]
+    h = history.select(key, *values, "start_date", "end_date", "is_current").withColumn(
+        "_open", F.col("end_date").isNull())
+    s = snapshot.select(F.col(key).alias("_s_key"), *[F.col(c).alias(f"_s_{c}") for c in values])
+    j = h.join(s, (F.col(key) == F.col("_s_key")) & F.col("_open"), "full")
+    in_history, in_snapshot = F.col("start_date").isNotNull(), F.col("_s_key").isNotNull()
     diff = changed([F.col(c) for c in tracked], [F.col(f"_s_{c}") for c in tracked])
-    snap_vals = [F.col(f"_s_{c}").alias(c) for c in [*carry, *tracked]]
-    keep_open = j.where(has_open & (~has_snap | ~diff)).select(
-        key, *[F.coalesce(F.col(f"_s_{c}"), F.col(c)).alias(c) for c in carry], *tracked,
-        "start_date", "end_date", "is_current")
-    replace_same_day = j.where(has_open & has_snap & diff & (F.col("start_date") >= day)).select(
-        key, *snap_vals, F.col("start_date"), F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_current"))
-    to_close = j.where(has_open & has_snap & diff & (F.col("start_date") < day))
-    closing = to_close.select(key, *[F.col(f"_s_{c}").alias(c) for c in carry],
-                              *[F.col(c) for c in tracked], "start_date",
-                              F.date_sub(day, 1).alias("end_date"), F.lit(False).alias("is_current"))
-    opening = to_close.select(key, *snap_vals, day.alias("start_date"), F.lit(None).cast("date").alias("end_date"),
-                              F.lit(True).alias("is_current"))
-    new_keys = j.where(~has_open & has_snap).select(
-        key, *snap_vals, day.alias("start_date"), F.lit(None).cast("date").alias("end_date"),
-        F.lit(True).alias("is_current"))
-    return (closed.unionByName(keep_open).unionByName(replace_same_day).unionByName(closing)
-            .unionByName(opening).unionByName(new_keys))
+    k = F.coalesce(F.col(key), F.col("_s_key"))
+    no_date = F.lit(None).cast("date")
+
+    def version(vals, start, end, current):
+        return F.struct(k.alias(key), *[v.alias(c) for c, v in zip(values, vals)],
+                        start.alias("start_date"), end.alias("end_date"), current.alias("is_current"))
+
+    old = [F.col(c) for c in values]
+    new = [F.col(f"_s_{c}") for c in values]
+    kept_with_carry = [F.coalesce(F.col(f"_s_{c}"), F.col(c)) for c in carry] + [F.col(c) for c in tracked]
+    as_is = version(old, F.col("start_date"), F.col("end_date"), F.col("is_current"))
+    rows = (F.when(~in_snapshot, F.array(as_is))
+            .when(~in_history, F.array(version(new, day, no_date, F.lit(True))))
+            .when(~diff, F.array(version(kept_with_carry, F.col("start_date"), no_date, F.lit(True))))
+            .when(F.col("start_date") >= day, F.array(version(new, F.col("start_date"), no_date, F.lit(True))))
+            .otherwise(F.array(
+                version([F.col(f"_s_{c}") for c in carry] + [F.col(c) for c in tracked], F.col("start_date"),
+                        F.date_sub(day, 1), F.lit(False)),
+                version(new, day, no_date, F.lit(True)))))
+    return j.select(F.explode(rows).alias("_v")).select("_v.*")

@@ -81,24 +81,29 @@ def host_session_average_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def halving_average(sessions: DataFrame, key: str, value: str, chunk_seconds: int = 3600) -> DataFrame:
     """v <- (v + x) / 2 over each key's sessions in (session_end, ip) order, seeded by the first.
 
-    Unrolled, the result is x_1 / 2^n + sum_k x_k / 2^(n - k + 1), so each session only needs
-    the number of sessions after it. That count is found in two levels (sessions per time
-    chunk, scanned per key over the small chunk table, then a row number inside the chunk),
-    so no task ever orders all sessions of a busy key.
+    Unrolled, v = x_1 / 2^n + sum_k x_k / 2^(n - k + 1): a session's weight halves with every
+    later session. Sessions are cut into time chunks; inside a chunk a row number from the
+    end gives each session's weight relative to the chunk's end, and the chunk sums are then
+    combined per key over the small chunk table, scaled by 2^-(sessions in later chunks).
+    No task orders all sessions of a busy key, and the sessions are read once.
     """
     base = sessions.withColumn("_c", F.floor(F.unix_micros("session_end") / F.lit(chunk_seconds * 1_000_000)))
-    chunks = base.groupBy(key, "_c").agg(F.count(F.lit(1)).alias("_m"))
-    later = Window.partitionBy(key).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
-    everything = Window.partitionBy(key)
-    chunks = chunks.select(key, "_c", F.coalesce(F.sum("_m").over(later), F.lit(0)).alias("_after_chunk"),
-                           F.sum("_m").over(everything).alias("_n"))
-    rows = base.join(chunks, [key, "_c"])
     from_end = Window.partitionBy(key, "_c").orderBy(F.col("session_end").desc(), F.col("ip").desc())
-    rows = rows.withColumn("_after", F.col("_after_chunk") + F.row_number().over(from_end) - 1)
     x = F.col(value).cast("double")
-    weight = F.pow(F.lit(2.0), -(F.col("_after") + 1).cast("double"))
-    seed = F.when(F.col("_after") == F.col("_n") - 1, x * F.pow(F.lit(2.0), -F.col("_n").cast("double")))
-    return rows.groupBy(key).agg((F.sum(x * weight) + F.sum(seed)).alias("pairwise_avg"))
+    weighted = base.withColumn("_r", F.row_number().over(from_end))
+    chunks = weighted.groupBy(key, "_c").agg(
+        F.sum(x * F.pow(F.lit(2.0), -F.col("_r").cast("double"))).alias("_s"),
+        F.count(F.lit(1)).alias("_m"),
+        F.max_by(x, F.col("_r")).alias("_first_x"))
+    ordered = Window.partitionBy(key).orderBy("_c")
+    later = ordered.rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.select(key, "_c", "_s", "_first_x",
+                           F.coalesce(F.sum("_m").over(later), F.lit(0)).alias("_after"),
+                           F.sum("_m").over(Window.partitionBy(key)).alias("_n"),
+                           F.row_number().over(ordered).alias("_chunk_no"))
+    scaled = F.col("_s") * F.pow(F.lit(2.0), -F.col("_after").cast("double"))
+    seed = F.when(F.col("_chunk_no") == 1, F.col("_first_x") * F.pow(F.lit(2.0), -F.col("_n").cast("double")))
+    return chunks.groupBy(key).agg((F.sum(scaled) + F.sum(seed)).alias("pairwise_avg"))
 
 
 def host_session_pairwise_average(spark: SparkSession, data_dir: str) -> DataFrame:

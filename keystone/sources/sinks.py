@@ -8,9 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on (partition columns, row hash) before a partitioned write.
+
+    Each task then holds a contiguous run of output partitions, so a task writes a file for
+    one or two partition values instead of one for every value it happens to hold (tasks x
+    days small files). The row hash lets one large partition value split across tasks.
+    """
+    others = [F.col(c) for c in df.columns if c not in partition_by]
+    spread = F.xxhash64(*others) if others else F.lit(0)
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite", dynamic: bool = False) -> str:
     """Write Parquet; ``dynamic`` replaces only the partitions present in ``df``."""
+    if partition_by:
+        df = cluster_for_partitions(df, partition_by)
     writer = df.write.mode(mode).format("parquet")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

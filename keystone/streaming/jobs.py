@@ -56,10 +56,10 @@ def _append_first_arrivals(batch: DataFrame, table_path: str) -> None:
     """
     spark = batch.sparkSession
     firsts = pick_one(batch.withColumn("day", utc_day("event_time")), ["event_id"], ["received_at", "url"],
-                      columns=[*EVENT_COLUMNS, "day"]).checkpoint(eager=True)
+                      columns=[*EVENT_COLUMNS, "day"])
     existing = try_read_parquet(spark, table_path)
     if existing is not None:
-        days = firsts.select("day").distinct()
+        days = batch.select(utc_day("event_time").alias("day")).distinct()
         seen = existing.join(F.broadcast(days), "day", "left_semi").select("event_id")
         firsts = firsts.join(seen, "event_id", "left_anti")
     write_parquet(firsts.select(*EVENT_COLUMNS, "day"), table_path, ["day"], mode="append")
@@ -73,7 +73,7 @@ def ingest_web_events(spark: SparkSession, folder: str, clean_path: str, quarant
     event_id (earliest received_at, then smaller url). Runs until the available files are done.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = batch.withColumn("_valid", F.coalesce(is_valid(batch), F.lit(False))).checkpoint(eager=True)
+        marked = batch.withColumn("_valid", F.coalesce(is_valid(batch), F.lit(False)))
         bad = marked.where(~F.col("_valid")).drop("_valid").withColumn("batch_id", F.lit(batch_id))
         write_parquet(bad, quarantine_path, ["batch_id"], mode="overwrite", dynamic=True)
         _append_first_arrivals(marked.where(F.col("_valid")).drop("_valid"), clean_path)
