@@ -2,18 +2,17 @@
 
 A plain ``lag`` over ``Window.partitionBy(key)`` (or Spark's ``session_window``) sends every
 row of a key to one task; one monitoring account or one busy host then becomes a single
-straggler task. Here a key's rows are cut into fixed time chunks and the scan runs in two
-levels:
+straggler task. Here each key's rows are cut into fixed time chunks:
 
-1. A per-(key, chunk) summary (its last timestamp) is reduced map-side and scanned per key
-   to find the previous chunk's last event. That table has one row per active chunk of a key,
-   bounded by the time span, not by the row count.
-2. Rows are windowed per (key, chunk) only: breaks are found, and each chunk is cut into
-   pieces at its breaks and aggregated. Pieces are then chained per key (again bounded by
-   time) to give every piece its session start, and pieces are summed per session.
+1. Rows are shuffled once, by (key, chunk), and each chunk is cut into pieces wherever the
+   gap to the previous row of the chunk exceeds the session gap. Pieces are aggregated in
+   place (same partitioning, no further shuffle of rows).
+2. Pieces, orders of magnitude fewer than rows and bounded per key by the time span, are
+   chained per key: a piece starts a new session unless it begins within the gap of the
+   previous piece's last row (which can only happen at a chunk boundary). Pieces are then
+   summed per session.
 
-The big table is shuffled once, by (key, chunk); every later step either reuses that
-partitioning or works on pieces, which are orders of magnitude fewer than rows.
+The input is read once; every later step works on pieces.
 """
 
 from __future__ import annotations
@@ -44,23 +43,17 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
     gap_us = int(gap_seconds) * MICROS
     chunk_us = int(chunk_seconds) * MICROS
 
-    base = df.select(*keys, F.unix_micros(F.col(ts)).alias("_t"),
+    rows = df.select(*keys, F.unix_micros(F.col(ts)).alias("_t"),
                      *([F.col(distinct_by).alias("_d")] if distinct_by else []),
                      *[expr.alias(f"_m_{name}") for name, expr in sums.items()])
-    base = base.withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)))
+    rows = rows.withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)))
 
-    # Level 1: last timestamp of each key's previous active chunk.
-    chunks = base.groupBy(*keys, "_c").agg(F.max("_t").alias("_cmax"))
-    per_key = Window.partitionBy(*keys).orderBy("_c")
-    chunks = chunks.select(*keys, "_c", F.lag("_cmax").over(per_key).alias("_prev_chunk_t"))
-    rows = base.join(chunks, [*keys, "_c"])
-
-    # Level 2: breaks and pieces inside each (key, chunk).
+    # Level 1: pieces inside each (key, chunk), split at gaps above the session gap.
     in_chunk = Window.partitionBy(*keys, "_c").orderBy("_t", *(["_d"] if distinct_by else []))
     if distinct_by:
         same = (F.lag("_d").over(in_chunk) == F.col("_d")) & (F.lag("_t").over(in_chunk) == F.col("_t"))
         rows = rows.withColumn("_copy", F.coalesce(same, F.lit(False))).where(~F.col("_copy"))
-    prev_t = F.coalesce(F.lag("_t").over(in_chunk), F.col("_prev_chunk_t"))
+    prev_t = F.lag("_t").over(in_chunk)
     rows = rows.withColumn("_break", (prev_t.isNull() | ((F.col("_t") - prev_t) > gap_us)).cast("int"))
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_seg", F.sum("_break").over(running))
@@ -69,10 +62,14 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_m_{name}").alias(f"_m_{name}") for name in sums])
 
-    # Chain pieces per key: a piece with _seg = 0 continues the previous chunk's session.
-    chain = (Window.partitionBy(*keys).orderBy("_c", "_seg")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pieces = pieces.withColumn("_session", F.max(F.when(F.col("_seg") > 0, F.col("_start"))).over(chain))
+    # Level 2: chain pieces per key; a piece continues the previous one when it starts
+    # within the gap of that piece's last row.
+    chain = Window.partitionBy(*keys).orderBy("_c", "_seg")
+    prev_last = F.lag("_last").over(chain)
+    starts = prev_last.isNull() | ((F.col("_start") - prev_last) > gap_us)
+    pieces = pieces.withColumn("_new", starts)
+    upto = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = pieces.withColumn("_session", F.max(F.when(F.col("_new"), F.col("_start"))).over(upto))
     sessions = pieces.groupBy(*keys, "_session").agg(
         F.max("_last").alias("_last"), F.sum("_n").alias("events"),
         *[F.sum(f"_m_{name}").alias(name) for name in sums])
