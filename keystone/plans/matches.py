@@ -47,12 +47,14 @@ def load_bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     written = {}
     for table, source in BUCKETED_TABLES.items():
         df = read_table(spark, data_dir, source, declared=True)
-        partition_by = []
+        partition_by, per_bucket = [], None
         if source == "matches":
+            # One row per match and one partition per day: a single task per bucket keeps the
+            # file count at buckets x days.
             df = df.withColumn("completion_day", utc_day("completion_date"))
-            partition_by = ["completion_day"]
+            partition_by, per_bucket = ["completion_day"], 1
         qualified = f"{db}.{table}"
-        write_bucketed(df, qualified, BUCKET_KEY, BUCKETS, partition_by=partition_by)
+        write_bucketed(df, qualified, BUCKET_KEY, BUCKETS, partition_by=partition_by, tasks_per_bucket=per_bucket)
         written[table] = qualified
     return written
 

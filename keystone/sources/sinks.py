@@ -53,14 +53,20 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int = 16, path: str | None = None,
-                   partition_by: Sequence[str] = ()) -> str:
+                   partition_by: Sequence[str] = (), tasks_per_bucket: int | None = None) -> str:
     """Overwrite ``table`` hashed into ``buckets`` buckets on ``key``, sorted by key in each file.
 
-    The rows are first hash-partitioned the same way as the buckets, so each task writes one
-    file per bucket (per output partition) instead of one file per bucket per task.
+    Rows are first hash-partitioned into ``buckets * tasks_per_bucket`` tasks. Spark's bucket
+    id is pmod(hash, buckets) and a task's id is pmod(hash, buckets * k), so every task holds
+    rows of exactly one bucket: each task writes one file (per output partition), and the
+    write still runs in as many tasks as the data needs rather than in ``buckets`` tasks.
+    ``tasks_per_bucket`` defaults to the shuffle parallelism divided by the bucket count.
     Joins of two tables bucketed alike on the join key need no shuffle.
     """
-    staged = df.repartition(buckets, F.col(key))
+    if tasks_per_bucket is None:
+        parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(buckets)))
+        tasks_per_bucket = max(1, -(-parallelism // buckets))
+    staged = df.repartition(buckets * tasks_per_bucket, F.col(key))
     writer = staged.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

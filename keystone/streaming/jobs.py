@@ -183,8 +183,8 @@ def daily_active_users_stream(spark: SparkSession, folder: str, table_path: str,
     def write_batch(batch: DataFrame, _: int) -> None:
         spark_ = batch.sparkSession
         fresh = (counted_for_day(batch, grace_hours).where(F.col("user_id").isNotNull())
-                 .select(utc_day("event_time").alias("day"), "host", "user_id").distinct()).checkpoint(eager=True)
-        days = fresh.select("day").distinct()
+                 .select(utc_day("event_time").alias("day"), "host", "user_id").distinct())
+        days = batch.select(utc_day("event_time").alias("day")).distinct()
         existing = try_read_parquet(spark_, members_path)
         if existing is not None:
             fresh = fresh.join(existing.join(F.broadcast(days), "day", "left_semi"), ["day", "host", "user_id"],
