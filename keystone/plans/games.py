@@ -105,8 +105,9 @@ SELECT team_id, SUM(pts)::BIGINT AS total_points FROM (SELECT DISTINCT * FROM ga
 
 
 def _top_pair(spark: SparkSession, data_dir: str, a: str, b: str) -> DataFrame:
-    totals = (box_scores(spark, data_dir).where(F.col("pts").isNotNull())
-              .groupBy(a, b).agg(_points()))
+    # Copies are identical rows, so the filter can run before deduplication and shrink the shuffle.
+    scored = read_table(spark, data_dir, "game_details").where(F.col("pts").isNotNull())
+    totals = dedup_box_scores(scored).groupBy(a, b).agg(_points())
     return top_k(totals, [F.col("total_points").desc(), F.col(a).asc(), F.col(b).asc()], 1, rank=None)
 
 

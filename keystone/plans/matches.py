@@ -30,20 +30,24 @@ BUCKETED_TABLES = {
 }
 
 
-def _database(spark: SparkSession, data_dir: str) -> str:
-    """A catalog database for one input folder, stored in the shared folder."""
+def _database(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """A catalog database for one input folder and the shared folder holding its tables.
+
+    Tables are external (their files live at an explicit path), so a later session with an
+    empty catalog can overwrite them in place.
+    """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     name = f"keystone_{tag}"
     location = f"{shared_dir(spark)}/keystone/{tag}/warehouse"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-    return name
+    return name, location
 
 
 def load_bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Write the three match tables, read with their declared schemas, hashed into 16 buckets
     on match_id; matches is also partitioned by UTC day of completion. Reruns overwrite.
     Returns {table name: qualified catalog name}."""
-    db = _database(spark, data_dir)
+    db, location = _database(spark, data_dir)
     written = {}
     for table, source in BUCKETED_TABLES.items():
         df = read_table(spark, data_dir, source, declared=True)
@@ -54,14 +58,15 @@ def load_bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
             df = df.withColumn("completion_day", utc_day("completion_date"))
             partition_by, per_bucket = ["completion_day"], 1
         qualified = f"{db}.{table}"
-        write_bucketed(df, qualified, BUCKET_KEY, BUCKETS, partition_by=partition_by, tasks_per_bucket=per_bucket)
+        write_bucketed(df, qualified, BUCKET_KEY, BUCKETS, path=f"{location}/{table}", partition_by=partition_by,
+                       tasks_per_bucket=per_bucket)
         written[table] = qualified
     return written
 
 
 def bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The bucketed tables of ``data_dir``, loading them first if this session has none."""
-    db = _database(spark, data_dir)
+    db, _ = _database(spark, data_dir)
     names = {t: f"{db}.{t}" for t in BUCKETED_TABLES}
     if all(spark.catalog.tableExists(q) for q in names.values()):
         return names
