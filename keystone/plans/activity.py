@@ -193,18 +193,18 @@ def daily_ratio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and monthly active users and events (anonymous events included).
 
-    Events are first reduced to (day, user) counts; both grains read that small table, and
-    Spark reuses its shuffle for the two branches.
+    Events are reduced to (day, user) counts once; both grains come from one grouping-sets
+    aggregation over that table, so the events are read and deduplicated a single time.
     """
     ev = events_once(spark, data_dir, "user_id", "event_time")
-    per_user_day = ev.groupBy(utc_day("event_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    daily = per_user_day.groupBy("day").agg(F.count("user_id").alias("active_users"), F.sum("n").alias("events"))
-    monthly = (per_user_day.groupBy(F.trunc("day", "month").alias("month"), "user_id").agg(F.sum("n").alias("n"))
-               .groupBy("month").agg(F.count("user_id").alias("active_users"), F.sum("n").alias("events")))
-    return (daily.select(F.lit("day").alias("grain"), F.col("day").alias("period_start"), "active_users",
-                         F.col("events").cast("bigint"))
-            .unionByName(monthly.select(F.lit("month").alias("grain"), F.col("month").alias("period_start"),
-                                        "active_users", F.col("events").cast("bigint"))))
+    per_user_day = (ev.groupBy(utc_day("event_time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+                    .withColumn("month", F.trunc("day", "month")))
+    both = per_user_day.groupingSets([["day"], ["month"]], "day", "month").agg(
+        F.count_distinct("user_id").alias("active_users"), F.sum("n").cast("bigint").alias("events"),
+        F.grouping_id().alias("_g"))
+    grain = F.when(F.col("_g") == 1, F.lit("day")).otherwise(F.lit("month"))
+    return both.select(grain.alias("grain"), F.coalesce("day", "month").alias("period_start"),
+                       "active_users", "events")
 
 
 DAILY_RATIO_METRICS_SQL = f"""
