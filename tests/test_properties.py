@@ -132,3 +132,25 @@ def test_stopped_run_resumes_to_the_same_rows(spark, tmp_path):
     resumed = run_steps(spark, str(tmp_path / "resumed"), days, 2, "d", failing)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
     assert calls["n"] == 4  # the first chunk was not recomputed
+
+
+def test_jobs_without_sql_on_odd_tables(spark, odd):
+    sessions = streams.web_session_counts_stream(spark, odd).collect()
+    by_host = {}
+    for r in sorted(sessions, key=lambda r: (r.session_end, r.ip)):
+        v = by_host.get(r.host)
+        by_host[r.host] = float(r.events) if v is None else (v + r.events) / 2
+    got = {r.host: r.pairwise_avg for r in streams.host_session_pairwise_average(spark, odd).collect()}
+    assert got.keys() == by_host.keys()
+    assert all(math.isclose(got[h], by_host[h], rel_tol=1e-9) for h in got)
+    exact = {(r.day, r.host): r.visitors for r in web.daily_host_unique_visitors(spark, odd).collect()}
+    for r in web.approx_daily_unique_visitors(spark, odd).collect():
+        assert abs(r.visitors_estimate - exact[(r.day, r.host)]) <= 0.15 * exact[(r.day, r.host)]
+
+
+def test_sorted_layouts_keep_every_row(spark, odd):
+    from keystone.plans import matches
+    awards = matches.match_medal_awards(spark, odd).count()
+    layouts = {r.layout: r for r in matches.sorted_match_layouts(spark, odd).collect()}
+    assert set(layouts) == {"playlist", "map", "date_match", "player"}
+    assert all(r.row_count == awards and r.bytes > 0 for r in layouts.values())
