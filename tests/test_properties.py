@@ -154,3 +154,8 @@ def test_sorted_layouts_keep_every_row(spark, odd):
     layouts = {r.layout: r for r in matches.sorted_match_layouts(spark, odd).collect()}
     assert set(layouts) == {"playlist", "map", "date_match", "player"}
     assert all(r.row_count == awards and r.bytes > 0 for r in layouts.values())
+    from keystone.session import work_path
+    enriched = matches.match_medal_awards(spark, odd)
+    for layout in layouts:
+        stored = spark.read.parquet(work_path(spark, odd, "sorted_match_layouts", layout)).select(*enriched.columns)
+        assert stored.exceptAll(enriched).count() == 0 and enriched.exceptAll(stored).count() == 0
