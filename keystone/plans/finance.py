@@ -113,6 +113,37 @@ SELECT month, plan, COUNT(*) AS accounts, COALESCE(SUM(seats), 0)::BIGINT AS sea
 FROM (SELECT DISTINCT * FROM subscriptions) GROUP BY 1, 2
 """
 
+def net_revenue_retention(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2021, 2, 1),
+                          last: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
+    """Per month M: accounts billed in M-1 and their revenue then, how many of them are still
+    billed in M and what they bring in M (upgrades, downgrades and cancellations included),
+    and net revenue retention = revenue in M / revenue in M-1 of that starting base."""
+    subs = subscriptions_once(spark, data_dir)
+    base = subs.select("account_id", F.add_months("month", 1).alias("month"),
+                       F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("start_revenue"))
+    now = subs.select("account_id", "month", F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("revenue_now"),
+                      F.lit(1).alias("_kept"))
+    joined = base.where((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last))) \
+        .join(now, ["account_id", "month"], "left")
+    out = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("start_accounts"), F.sum("start_revenue").cast(MONEY).alias("start_revenue"),
+        F.count("_kept").alias("retained_accounts"),
+        F.coalesce(F.sum("revenue_now"), F.lit(0)).cast(MONEY).alias("retained_revenue"))
+    return out.withColumn("net_revenue_retention", safe_ratio("retained_revenue", F.nullif(F.col("start_revenue"), F.lit(0))))
+
+
+NET_REVENUE_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM subscriptions),
+b AS (SELECT account_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, COALESCE(revenue, 0) AS sr FROM s),
+j AS (SELECT b.month, b.sr, n.account_id IS NOT NULL AS kept, COALESCE(n.revenue, 0) AS rn
+      FROM b LEFT JOIN s n ON n.account_id = b.account_id AND n.month = b.month
+      WHERE b.month BETWEEN DATE '2021-02-01' AND DATE '2023-12-01')
+SELECT month, COUNT(*) AS start_accounts, SUM(sr)::DECIMAL(38,2) AS start_revenue,
+       COUNT(*) FILTER (WHERE kept) AS retained_accounts, SUM(rn)::DECIMAL(38,2) AS retained_revenue,
+       CASE WHEN SUM(sr) <> 0 THEN CAST(SUM(rn) AS DOUBLE) / CAST(SUM(sr) AS DOUBLE) END AS net_revenue_retention
+FROM j GROUP BY month
+"""
+
 # ---------------------------------------------------------------- unit economics
 
 
