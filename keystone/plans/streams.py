@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keystone.functions.columns import utc_day
 from keystone.operators.dedup import pick_one
 from keystone.operators.prefix import max_before
 from keystone.operators.sessions import sessionize
