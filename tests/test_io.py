@@ -44,3 +44,10 @@ def test_run_job_transforms_into_target(spark, tmp_path):
     run_job(spark, "job_source_check", lambda df: df.groupBy("team").agg(F.sum("pts").alias("total")),
             "job_target_check")
     assert sorted(map(tuple, spark.table("job_target_check").collect())) == [(1, 11), (2, 1)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from keystone.cli import jobs, main
+    assert {"engagement_time", "top_maps", "unit_profit"} <= set(jobs())
+    main(["run", "top_maps", "--data", sf0001, "--out", str(tmp_path / "top_maps")])
+    assert spark.read.parquet(str(tmp_path / "top_maps")).count() > 0
