@@ -101,7 +101,7 @@ def cumulate_years(previous: DataFrame | None, films: DataFrame, first: int, las
 
 
 def actor_yearly_cumulation(spark: SparkSession, data_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR,
-                            chunk_years: int = 11) -> DataFrame:
+                            chunk_years: int = 17) -> DataFrame:
     """Grow the dimension one year at a time from ``first`` to ``last``, one stored partition
     per year; after a stop the run resumes after the last complete chunk of years."""
     films = films_once(spark, data_dir)

@@ -34,14 +34,48 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
+def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path``, or None when the JVM is not reachable."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _parse_step(text: str, step_type: str):
+    return dt.date.fromisoformat(text) if step_type == "date" else int(text)
+
+
 def completed_through(spark: SparkSession, path: str, step_type: str):
-    """The last step recorded as complete under ``path``, or None."""
+    """The last step recorded as complete under ``path``, or None.
+
+    Progress is a folder of empty marker files named ``through=<step>``, read from file-system
+    metadata; no Spark job is needed.
+    """
+    fs = _fs(spark, path + "/_progress")
+    if fs is not None:
+        system, folder = fs
+        if not system.exists(folder):
+            return None
+        steps = [_parse_step(st.getPath().getName().split("=", 1)[1], step_type)
+                 for st in system.listStatus(folder) if st.getPath().getName().startswith("through=")]
+        return max(steps) if steps else None
     progress = try_read_parquet(spark, path + "/_progress")
     if progress is None:
         return None
     return progress.agg(F.max("through").cast(step_type)).first()[0]
 
 
+def _mark_done(spark: SparkSession, path: str, step, step_type: str) -> None:
+    fs = _fs(spark, f"{path}/_progress/through={step}")
+    if fs is not None:
+        system, marker = fs
+        system.create(marker, True).close()
+        return
+    spark.createDataFrame([(step,)], f"through {step_type}").write.mode("append").parquet(path + "/_progress")
+
+
 def run_steps(spark: SparkSession, path: str, steps: list, chunk: int, step_col: str,
               compute: Callable[[DataFrame | None, object, object], DataFrame],
               step_type: str = "date") -> DataFrame:
@@ -65,8 +99,7 @@ def run_steps(spark: SparkSession, path: str, steps: list, chunk: int, step_col:
                         .where(F.col(step_col) == F.lit(prev_step).cast(step_type)).drop(step_col))
         out = compute(previous, first, last)
         write_parquet(out, data_path, [step_col], mode="overwrite", dynamic=True)
-        marker = spark.createDataFrame([(last,)], f"through {step_type}")
-        marker.write.mode("append").parquet(path + "/_progress")
+        _mark_done(spark, path, last, step_type)
     return spark.read.parquet(data_path)
 
 

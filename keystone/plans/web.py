@@ -105,7 +105,7 @@ def host_activity_datelist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_datelist_incremental(spark: SparkSession, data_dir: str, first: dt.date = SPAN_START,
-                              last: dt.date = SPAN_END, chunk_days: int = 61) -> DataFrame:
+                              last: dt.date = SPAN_END, chunk_days: int = 92) -> DataFrame:
     """Advance the host date list one day at a time, storing each day's state as a snapshot.
 
     Days run in chunks (see ``resumable``); the returned rows are the state after ``last``.
@@ -204,7 +204,7 @@ def users_cumulated_daily(spark: SparkSession, data_dir: str, day: dt.date = dt.
 
 
 def users_cumulated_backfill(spark: SparkSession, data_dir: str, first: dt.date = SPAN_START,
-                             last: dt.date = SPAN_END, chunk_days: int = 61) -> DataFrame:
+                             last: dt.date = SPAN_END, chunk_days: int = 92) -> DataFrame:
     """Every daily state of users_cumulated from ``first`` to ``last``, one partition per day;
     after a stop the run resumes from the last complete chunk of days."""
     path = work_path(spark, data_dir, "users_cumulated_backfill", code_fingerprint(), f"{first}_{last}")
