@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 
 def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Range-partition rows on (partition columns, row hash) before a partitioned write.
+    """Rebalance rows by the partition columns before a partitioned write.
 
-    Each task then holds a contiguous run of output partitions, so a task writes a file for
-    one or two partition values instead of one for every value it happens to hold (tasks x
-    days small files). The row hash lets one large partition value split across tasks.
+    Each task then holds few partition values, so it writes a file for one or two of them
+    instead of one for every value it happens to hold (tasks x days small files). Adaptive
+    execution splits a value that is too large into several tasks and merges small ones, using
+    the measured shuffle sizes; unlike a range partitioning it needs no sampling pass over the
+    input.
     """
-    others = [F.col(c) for c in df.columns if c not in partition_by]
-    spread = F.xxhash64(*others) if others else F.lit(0)
-    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
