@@ -48,21 +48,24 @@ def is_valid(df: DataFrame):
             & (F.col("received_at") >= F.col("event_time")) & F.col("event_type").isin(*EVENT_TYPES))
 
 
-def _append_first_arrivals(batch: DataFrame, table_path: str) -> None:
-    """Append the first arrival of each event_id not yet in the day-partitioned table.
+def _append_first_arrivals(batch: DataFrame, table_path: str, grain: str = "day") -> None:
+    """Append the first arrival of each event_id not yet in the table, which is partitioned by
+    the UTC ``grain`` ('day' or 'month') of event_time.
 
-    Copies of an event share its event_time, hence its day, so only the days present in the
-    batch are read back (partition pruning) to drop ids that earlier batches already wrote.
+    Copies of an event share its event_time, hence its partition, so only the partitions
+    present in the batch are read back (partition pruning) to drop ids that earlier batches
+    already wrote.
     """
     spark = batch.sparkSession
-    firsts = pick_one(batch.withColumn("day", utc_day("event_time")), ["event_id"], ["received_at", "url"],
-                      columns=[*EVENT_COLUMNS, "day"])
+    part = utc_day("event_time") if grain == "day" else F.trunc(utc_day("event_time"), "month")
+    firsts = pick_one(batch.withColumn(grain, part), ["event_id"], ["received_at", "url"],
+                      columns=[*EVENT_COLUMNS, grain])
     existing = try_read_parquet(spark, table_path)
     if existing is not None:
-        days = batch.select(utc_day("event_time").alias("day")).distinct()
-        seen = existing.join(F.broadcast(days), "day", "left_semi").select("event_id")
+        touched = batch.select(part.alias(grain)).distinct()
+        seen = existing.join(F.broadcast(touched), grain, "left_semi").select("event_id")
         firsts = firsts.join(seen, "event_id", "left_anti")
-    write_parquet(firsts.select(*EVENT_COLUMNS, "day"), table_path, ["day"], mode="append")
+    write_parquet(firsts.select(*EVENT_COLUMNS, grain), table_path, [grain], mode="append")
 
 
 def ingest_web_events(spark: SparkSession, folder: str, clean_path: str, quarantine_path: str,
@@ -85,9 +88,10 @@ def ingest_web_events(spark: SparkSession, folder: str, clean_path: str, quarant
 
 def dedup_click_stream(spark: SparkSession, folder: str, sink_path: str, checkpoint: str,
                        file_glob: str = "*.parquet") -> StreamingQuery:
-    """Append the first arrival of every event_id to ``sink_path`` as the stream comes in."""
+    """Append the first arrival of every event_id to ``sink_path`` (partitioned by month) as
+    the stream comes in."""
     stream = read_event_stream(spark, folder, file_glob)
-    return run(stream.writeStream.foreachBatch(lambda b, _: _append_first_arrivals(b, sink_path))
+    return run(stream.writeStream.foreachBatch(lambda b, _: _append_first_arrivals(b, sink_path, "month"))
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -173,26 +177,29 @@ def daily_active_users_stream(spark: SparkSession, folder: str, table_path: str,
                               file_glob: str = "*.parquet", grace_hours: int = 72) -> StreamingQuery:
     """Daily distinct active users per host, updated as late rows arrive.
 
-    Each batch adds its unseen (day, host, user) triples to a day-partitioned member table,
-    then recounts only the touched days and overwrites their partitions of the daily table,
-    so a replayed batch neither loses nor double counts a user.
+    Each batch adds its unseen (day, host, user) triples to a member table, then recounts the
+    months the batch touched and overwrites only those months of the daily table, so a
+    replayed batch neither loses nor double counts a user. Both tables are partitioned by
+    month: late rows reach back at most a few days, so a batch touches one or two months,
+    and a month holds few enough files to rewrite cheaply.
     """
     members_path = table_path + "/_members"
     counts_path = table_path + "/daily"
 
     def write_batch(batch: DataFrame, _: int) -> None:
         spark_ = batch.sparkSession
+        day = utc_day("event_time")
         fresh = (counted_for_day(batch, grace_hours).where(F.col("user_id").isNotNull())
-                 .select(utc_day("event_time").alias("day"), "host", "user_id").distinct())
-        days = batch.select(utc_day("event_time").alias("day")).distinct()
+                 .select(F.trunc(day, "month").alias("month"), day.alias("day"), "host", "user_id").distinct())
+        months = batch.select(F.trunc(day, "month").alias("month")).distinct()
         existing = try_read_parquet(spark_, members_path)
         if existing is not None:
-            fresh = fresh.join(existing.join(F.broadcast(days), "day", "left_semi"), ["day", "host", "user_id"],
-                               "left_anti")
-        write_parquet(fresh, members_path, ["day"], mode="append")
-        members = spark_.read.parquet(members_path).join(F.broadcast(days), "day", "left_semi")
-        counts = members.groupBy("day", "host").agg(F.count(F.lit(1)).alias("active_users"))
-        write_parquet(counts, counts_path, ["day"], mode="overwrite", dynamic=True)
+            known = existing.join(F.broadcast(months), "month", "left_semi")
+            fresh = fresh.join(known, ["month", "day", "host", "user_id"], "left_anti")
+        write_parquet(fresh, members_path, ["month"], mode="append")
+        members = spark_.read.parquet(members_path).join(F.broadcast(months), "month", "left_semi")
+        counts = members.groupBy("month", "day", "host").agg(F.count(F.lit(1)).alias("active_users"))
+        write_parquet(counts, counts_path, ["month"], mode="overwrite", dynamic=True)
 
     stream = read_event_stream(spark, folder, file_glob)
     return run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
