@@ -115,7 +115,10 @@ def early_activity_table(events: DataFrame, span_end: dt.date = SPAN_END) -> Dat
     signups = first_signups(events)
     joined = events.join(signups, "user_id")
     t, start = F.col("event_time"), F.col("signup_time")
-    is_type = lambda name: F.col("event_type") == name
+
+    def is_type(name: str):
+        return F.col("event_type") == name
+
     agg = joined.groupBy("user_id", "signup_time").agg(
         count_in_window(t, start, 7, is_type("connection_request")).alias("requests_7d"),
         count_in_window(t, start, 7, is_type("content_view")).alias("views_7d"),

@@ -44,15 +44,20 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint directory so ``DataFrame.checkpoint()`` works too.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a JVM context (Spark Connect) expose only the conf
+        context = None
+    if not base and context is not None:
+        current = context.getCheckpointDir()
         if current:
             base = current.rsplit("/", 1)[0]
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keystone_shared"
-        spark.sparkContext.setCheckpointDir(base + "/checkpoints")
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+        if context is not None:
+            context.setCheckpointDir(base + "/checkpoints")
+    elif context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
