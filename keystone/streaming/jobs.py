@@ -95,6 +95,27 @@ def dedup_click_stream(spark: SparkSession, folder: str, sink_path: str, checkpo
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def dedup_click_stream_with_state(spark: SparkSession, folder: str, sink_path: str, checkpoint: str,
+                                  redelivery_window: str = "4 days", file_glob: str = "*.parquet",
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Drop repeated deliveries with the state store instead of reading the sink back.
+
+    Each event_id is remembered until the event-time watermark passes its event_time plus
+    ``redelivery_window``, so every micro-batch does point lookups in the state store (held
+    by the partition of its key) rather than scanning recent partitions of the sink; use it
+    when the sink grows too large to read back per batch. Copies arriving in different
+    batches keep the earlier arrival; of copies inside one micro-batch any one is kept, which
+    is the same row when copies differ only in received_at.
+    """
+    stream = read_event_stream(spark, folder, file_glob, max_files_per_trigger)
+    firsts = (stream.withWatermark("event_time", redelivery_window)
+              .dropDuplicatesWithinWatermark(["event_id"])
+              .withColumn("month", F.trunc(utc_day("event_time"), "month")))
+    return run(firsts.writeStream.format("parquet").outputMode("append").partitionBy("month")
+               .option("path", sink_path).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+
+
 def sessionize_stream(spark: SparkSession, folder: str, sink_path: str, checkpoint: str,
                       gap: str = "5 minutes", delay: str = "10 seconds",
                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:

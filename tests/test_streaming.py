@@ -95,3 +95,15 @@ def test_daily_active_users_stream_replay(spark, sf0001, tmp_path):
     want = (jobs.counted_for_day(raw).where(F.col("user_id").isNotNull())
             .select(F.to_date("event_time"), "host", "user_id").distinct().count())
     assert got == want
+
+
+def test_state_store_dedup_keeps_one_row_per_event(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "in")
+    raw = spark.read.parquet(f"{sf0001}/web_events.parquet")
+    raw.coalesce(1).write.parquet(folder)
+    sink = str(tmp_path / "dedup")
+    jobs.dedup_click_stream_with_state(spark, folder, sink, str(tmp_path / "ck"))
+    jobs.dedup_click_stream_with_state(spark, folder, sink, str(tmp_path / "ck"))  # restart: nothing new
+    out = spark.read.parquet(sink).select(*jobs.EVENT_COLUMNS)
+    assert out.count() == raw.select("event_id").distinct().count()
+    assert out.exceptAll(raw).count() == 0
