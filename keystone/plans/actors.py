@@ -172,6 +172,9 @@ def actor_history_increment(spark: SparkSession, data_dir: str, year: int = LAST
                 .select("actorid", "actor", "quality_class", "is_active"))
     merged = scd2_merge(history, snapshot, "actorid", ["quality_class", "is_active"], dt.date(year, 1, 1),
                         carry=["actor"])
+    # The snapshot covers every actor seen so far; its name (the smallest one) labels all versions.
+    names = snapshot.select("actorid", F.col("actor").alias("_name"))
+    merged = merged.join(names, "actorid", "left").withColumn("actor", F.coalesce("_name", "actor")).drop("_name")
     return publish(spark, merged, work_path(spark, data_dir, "actors_history_scd", f"as_of={year}-01-01"),
                    columns=HISTORY_COLUMNS)
 
