@@ -107,3 +107,27 @@ def test_state_store_dedup_keeps_one_row_per_event(spark, sf0001, tmp_path):
     out = spark.read.parquet(sink).select(*jobs.EVENT_COLUMNS)
     assert out.count() == raw.select("event_id").distinct().count()
     assert out.exceptAll(raw).count() == 0
+
+
+def test_watermark_drops_only_rows_whose_session_already_closed(spark, tmp_path):
+    origin = dt.datetime(2023, 1, 1)
+    schema = TABLE_SCHEMAS["web_events"]
+
+    def event(i, ip, seconds, received):  # made-up events: (event second, arrival second)
+        return (i, None, None, ip, "h.example", "/", None, "click", origin + dt.timedelta(seconds=seconds),
+                origin + dt.timedelta(seconds=received))
+
+    first = spark.createDataFrame([event(1, "1.1.1.1", 1000, 1000)], schema)
+    late = spark.createDataFrame([event(2, "2.2.2.2", 5, 1001), event(3, "3.3.3.3", 900, 1002)], schema)
+    marked = streams.with_watermark(first.unionByName(late)).collect()
+    assert {r.event_id: r.dropped for r in marked} == {1: False, 2: True, 3: False}
+
+    folder = str(tmp_path / "in")
+    first.coalesce(1).write.parquet(folder + "/a")
+    late.coalesce(1).write.parquet(folder + "/b")
+    sink = str(tmp_path / "sessions")
+    jobs.sessionize_stream(spark, folder + "/*", sink, str(tmp_path / "ck"), max_files_per_trigger=1)
+    # Spark's session windows keep the row behind the watermark and emit its closed session at
+    # once; sessions still open when the input ends stay in state until later events close them.
+    emitted = [(r.ip, r.events) for r in spark.read.parquet(sink).collect()]
+    assert emitted == [("2.2.2.2", 1)]
