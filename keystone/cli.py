@@ -16,7 +16,8 @@ from keystone.session import get_session
 MODULES = [games, web, activity, experiments, finance, matches, actors, quality, streams]
 # Helpers in the plan modules that also take (spark, data_dir) but are building blocks, not reports.
 BUILDING_BLOCKS = {"box_scores", "events_once", "devices_once", "subscriptions_once", "expenses_once",
-                   "films_once", "user_events", "user_sessions", "bucketed_tables", "load_bucketed_tables"}
+                   "films_once", "user_events", "user_sessions", "bucketed_tables", "load_bucketed_tables",
+                   "counted_sessions"}
 
 
 def jobs() -> dict[str, Callable]:

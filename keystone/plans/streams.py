@@ -20,6 +20,7 @@ from keystone.operators.prefix import max_before
 from keystone.operators.sessions import sessionize
 from keystone.plans.resumable import code_fingerprint
 from keystone.session import work_path
+from keystone.sources.sinks import jdbc_upsert, publish, write_parquet
 from keystone.sources.tables import read_table
 from keystone.streaming import jobs
 
@@ -65,16 +66,32 @@ def watermark_dropped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.where("dropped").select("event_id", "ip", "host", "event_time", "received_at", "watermark")
 
 
-def web_session_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def counted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the rows the watermark lets through, once every session has closed."""
     marked = with_watermark(read_table(spark, data_dir, "web_events"))
     return session_rows(marked.where(~F.col("dropped")))
 
 
-def host_session_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean events per session for each host, from the streamed sessions."""
-    s = web_session_counts_stream(spark, data_dir)
-    return s.groupBy("host").agg(F.avg("events").alias("avg_events_per_session"))
+def web_session_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the closed sessions of the rows the watermark lets through as the session table,
+    with a one-row report of how many late rows were dropped, and return the sessions."""
+    marked = with_watermark(read_table(spark, data_dir, "web_events")).checkpoint(eager=True)
+    report = marked.agg(F.count_if("dropped").alias("dropped_rows"), F.count(F.lit(1)).alias("rows"))
+    write_parquet(report, work_path(spark, data_dir, "web_sessions", "dropped_report"))
+    sessions = session_rows(marked.where(~F.col("dropped")))
+    return publish(spark, sessions, work_path(spark, data_dir, "web_sessions", "sessions"), columns=SESSION_COLUMNS)
+
+
+def host_session_average_stream(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
+                                jdbc_properties: dict[str, str] | None = None,
+                                table: str = "session_results") -> DataFrame:
+    """Mean events per session for each host, from the streamed sessions; with ``jdbc_url``
+    the rows are upserted by host into ``table`` of that database (a rerun leaves it unchanged)."""
+    s = counted_sessions(spark, data_dir)
+    means = s.groupBy("host").agg(F.avg("events").alias("avg_events_per_session"))
+    if jdbc_url:
+        jdbc_upsert(means, jdbc_url, table, ["host"], jdbc_properties)
+    return means
 
 
 def halving_average(sessions: DataFrame, key: str, value: str, chunk_seconds: int = 3600) -> DataFrame:
@@ -107,7 +124,7 @@ def halving_average(sessions: DataFrame, key: str, value: str, chunk_seconds: in
 
 def host_session_pairwise_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-dependent halving 'average' per host over the streamed sessions."""
-    return halving_average(web_session_counts_stream(spark, data_dir), "host", "events")
+    return halving_average(counted_sessions(spark, data_dir), "host", "events")
 
 
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

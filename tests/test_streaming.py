@@ -131,3 +131,12 @@ def test_watermark_drops_only_rows_whose_session_already_closed(spark, tmp_path)
     # once; sessions still open when the input ends stay in state until later events close them.
     emitted = [(r.ip, r.events) for r in spark.read.parquet(sink).collect()]
     assert emitted == [("2.2.2.2", 1)]
+
+
+def test_host_averages_delivered_to_a_database(spark, sf0001):
+    url = f"jdbc:derby:memory:averages{os.getpid()};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    means = sorted(tuple(r) for r in streams.host_session_average_stream(spark, sf0001, url, props).collect())
+    streams.host_session_average_stream(spark, sf0001, url, props)  # a replay
+    stored = sorted(tuple(r) for r in spark.read.jdbc(url, "session_results", properties=props).collect())
+    assert stored == means and len(stored) > 0
