@@ -93,23 +93,29 @@ def insert_overwrite(df: DataFrame, table: str) -> None:
     df.select(*df.columns[: len(target_cols)]).write.insertInto(table, overwrite=True)
 
 
+def upsert_rows(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``current`` with the rows whose ``key`` appears in ``batch`` replaced by ``batch``'s rows."""
+    kept = current.join(batch.select(*key).distinct(), list(key), "left_anti")
+    return kept.unionByName(batch.select(*current.columns))
+
+
 def jdbc_upsert(batch: DataFrame, url: str, table: str, key: Sequence[str],
                 properties: dict[str, str] | None = None) -> None:
     """Replace the rows of ``table`` whose ``key`` appears in ``batch`` and add new keys.
 
     Meant for ``foreachBatch``: replaying a batch writes the same rows again, so the table
-    ends up the same (at-least-once delivery becomes effectively once). The current table is
-    checkpointed before it is truncated, so the rewrite never reads what it is replacing.
+    ends up the same (at-least-once delivery becomes effectively once). The merged table is
+    checkpointed before the target is truncated, so the rewrite never reads what it is
+    replacing.
     """
     spark = batch.sparkSession
     props = dict(properties or {})
     try:
         current = spark.read.jdbc(url, table, properties=props)
-    except Exception:
+    except Exception:  # the table does not exist yet: the batch is its first content
         batch.write.jdbc(url, table, mode="overwrite", properties=props)
         return
-    kept = current.join(batch.select(*key).distinct(), list(key), "left_anti")
-    merged = kept.unionByName(batch.select(*current.columns)).checkpoint(eager=True)
+    merged = upsert_rows(current, batch, key).checkpoint(eager=True)
     merged.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=props)
 
 

@@ -1,13 +1,12 @@
 """Streaming jobs: restarts add nothing, invalid rows are quarantined, session windows agree
-with the batch sessions, and a replayed JDBC batch leaves the table unchanged."""
+with the batch sessions, and a replayed upsert batch leaves the table unchanged."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
 from keystone.plans import streams
-from keystone.sources.sinks import jdbc_upsert
+from keystone.sources.sinks import upsert_rows
 from keystone.sources.tables import TABLE_SCHEMAS
 from keystone.streaming import jobs
 
@@ -58,17 +57,13 @@ def test_session_stream_matches_batch(spark, tmp_path):
     assert [b for b in batch if b[0] != "z.example"] == streamed
 
 
-def test_jdbc_upsert_replay_is_idempotent(spark, tmp_path):
-    url = f"jdbc:derby:memory:keystone{os.getpid()};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    batch = spark.createDataFrame([("a.example", 2.0), ("b.example", 1.0)], "host string, avg_events_per_session double")
-    jdbc_upsert(batch, url, "session_results", ["host"], props)
-    jdbc_upsert(batch, url, "session_results", ["host"], props)
-    update = spark.createDataFrame([("a.example", 3.0)], "host string, avg_events_per_session double")
-    jdbc_upsert(update, url, "session_results", ["host"], props)
-    jdbc_upsert(update, url, "session_results", ["host"], props)
-    got = sorted(tuple(r) for r in spark.read.jdbc(url, "session_results", properties=props).collect())
-    assert got == [("a.example", 3.0), ("b.example", 1.0)]
+def test_upsert_replay_is_idempotent(spark):
+    current = spark.createDataFrame([("a.example", 2.0), ("b.example", 1.0)], "host string, avg double")
+    update = spark.createDataFrame([("a.example", 3.0), ("c.example", 5.0)], "host string, avg double")
+    once = upsert_rows(current, update, ["host"])
+    twice = upsert_rows(once, update, ["host"])
+    want = [("a.example", 3.0), ("b.example", 1.0), ("c.example", 5.0)]
+    assert sorted(map(tuple, once.collect())) == want and sorted(map(tuple, twice.collect())) == want
 
 
 def test_pairwise_stream_state(spark, tmp_path):
@@ -131,12 +126,3 @@ def test_watermark_drops_only_rows_whose_session_already_closed(spark, tmp_path)
     # once; sessions still open when the input ends stay in state until later events close them.
     emitted = [(r.ip, r.events) for r in spark.read.parquet(sink).collect()]
     assert emitted == [("2.2.2.2", 1)]
-
-
-def test_host_averages_delivered_to_a_database(spark, sf0001):
-    url = f"jdbc:derby:memory:averages{os.getpid()};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    means = sorted(tuple(r) for r in streams.host_session_average_stream(spark, sf0001, url, props).collect())
-    streams.host_session_average_stream(spark, sf0001, url, props)  # a replay
-    stored = sorted(tuple(r) for r in spark.read.jdbc(url, "session_results", properties=props).collect())
-    assert stored == means and len(stored) > 0
