@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keystone.functions.columns import utc_day
 from keystone.operators.dedup import drop_copies
 from keystone.operators.ranking import rank_rows, top_k
-from keystone.session import shared_dir, work_path
+from keystone.session import reliable_checkpoint, shared_dir, work_path
 from keystone.sources.sinks import write_bucketed, write_sorted
 from keystone.sources.tables import NATURAL_KEYS, read_table
 
@@ -235,7 +235,7 @@ def sorted_match_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched awards four times, each sorted within files by its own columns;
     one row per copy with the rows and bytes written."""
     # Computed once and checkpointed to the shared folder; the four writes read the checkpoint.
-    awards = match_medal_awards(spark, data_dir).checkpoint(eager=True)
+    awards = reliable_checkpoint(match_medal_awards(spark, data_dir))
     out = None
     for layout, columns in LAYOUTS.items():
         path = work_path(spark, data_dir, "sorted_match_layouts", layout)

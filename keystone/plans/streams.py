@@ -19,7 +19,7 @@ from keystone.operators.dedup import pick_one
 from keystone.operators.prefix import max_before
 from keystone.operators.sessions import sessionize
 from keystone.plans.resumable import code_fingerprint
-from keystone.session import work_path
+from keystone.session import reliable_checkpoint, work_path
 from keystone.sources.sinks import jdbc_upsert, publish, write_parquet
 from keystone.sources.tables import read_table
 from keystone.streaming import jobs
@@ -75,7 +75,7 @@ def counted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_session_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the closed sessions of the rows the watermark lets through as the session table,
     with a one-row report of how many late rows were dropped, and return the sessions."""
-    marked = with_watermark(read_table(spark, data_dir, "web_events")).checkpoint(eager=True)
+    marked = reliable_checkpoint(with_watermark(read_table(spark, data_dir, "web_events")))
     report = marked.agg(F.count_if("dropped").alias("dropped_rows"), F.count(F.lit(1)).alias("rows"))
     write_parquet(report, work_path(spark, data_dir, "web_sessions", "dropped_report"))
     sessions = session_rows(marked.where(~F.col("dropped")))

@@ -69,3 +69,13 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return "/".join([shared_dir(spark), "keystone", tag, *parts])
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared folder (registered first if the session has none).
+
+    Cuts the lineage with data on shared storage, so lost executors never force a
+    recomputation from the start.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystone.session import reliable_checkpoint
+
 
 def cluster_for_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rebalance rows by the partition columns before a partitioned write.
@@ -115,7 +117,7 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, key: Sequence[str],
     except Exception:  # the table does not exist yet: the batch is its first content
         batch.write.jdbc(url, table, mode="overwrite", properties=props)
         return
-    merged = upsert_rows(current, batch, key).checkpoint(eager=True)
+    merged = reliable_checkpoint(upsert_rows(current, batch, key))
     merged.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=props)
 
 

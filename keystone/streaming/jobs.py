@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keystone.functions.columns import utc_day
 from keystone.operators.dedup import pick_one
+from keystone.session import reliable_checkpoint
 from keystone.sources.sinks import jdbc_upsert, try_read_parquet, write_parquet
 from keystone.sources.tables import TABLE_SCHEMAS
 
@@ -182,7 +183,7 @@ def pairwise_average_stream(spark: SparkSession, sessions_path: str, sink_path:
     def write_batch(batch: DataFrame, _: int) -> None:
         current = try_read_parquet(batch.sparkSession, sink_path)
         merged = batch if current is None else current.join(batch.select("host"), "host", "left_anti").unionByName(batch)
-        write_parquet(merged.checkpoint(eager=True), sink_path)
+        write_parquet(reliable_checkpoint(merged), sink_path)
 
     return run(out.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
