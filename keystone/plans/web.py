@@ -20,7 +20,7 @@ from keystone.operators.dedup import pick_one
 from keystone.operators.graph import to_vertices
 from keystone.plans.resumable import code_fingerprint, day_range, run_steps
 from keystone.session import work_path
-from keystone.sources.sinks import publish, write_parquet
+from keystone.sources.sinks import publish, try_read_parquet, write_parquet
 from keystone.sources.tables import read_table
 
 SPAN_START = dt.date(2023, 1, 1)
@@ -192,12 +192,23 @@ def users_cumulated_state(days: DataFrame, through: dt.date, first: dt.date = SP
 def users_cumulated_daily(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2023, 3, 31),
                           first: dt.date = SPAN_START) -> DataFrame:
     """Advance users_cumulated from the day before ``day`` by one day; the partition of ``day``
-    is overwritten (a rerun replaces it) and returned as stored."""
-    yesterday = users_cumulated_state(_user_days(spark, data_dir, first, day - dt.timedelta(days=1)),
-                                      day - dt.timedelta(days=1), first)
+    is overwritten (a rerun replaces it) and returned as stored.
+
+    Yesterday's state is read from its stored partition when one exists, and otherwise built
+    in one pass from the events since ``first``.
+    """
+    path = work_path(spark, data_dir, "users_cumulated")
+    prev_day = day - dt.timedelta(days=1)
+    stored_before = try_read_parquet(spark, path)
+    yesterday = None
+    if stored_before is not None:
+        candidate = stored_before.where(F.col("date") == F.lit(prev_day)).select("user_id", "dates_active")
+        if not candidate.isEmpty():
+            yesterday = candidate
+    if yesterday is None:
+        yesterday = users_cumulated_state(_user_days(spark, data_dir, first, prev_day), prev_day, first)
     today = _user_days(spark, data_dir, day, day)
     step = advance_datelist(yesterday, today, ["user_id"], "dates_active", day)
-    path = work_path(spark, data_dir, "users_cumulated")
     write_parquet(step, path, ["date"], dynamic=True)
     stored = spark.read.parquet(path).where(F.col("date") == F.lit(day))
     return stored.select("user_id", "dates_active", F.col("date").cast("date"))

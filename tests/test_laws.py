@@ -45,3 +45,11 @@ def test_partition_count_does_not_change_results(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(many, one, job.__name__)
+
+
+def test_chained_daily_steps_equal_a_one_shot_build(spark, odd):
+    day = dt.date(2023, 3, 31)
+    web.users_cumulated_daily(spark, odd, day - dt.timedelta(days=1))
+    chained = spark_rows(web.users_cumulated_daily(spark, odd, day))
+    days = web._user_days(spark, odd, dt.date(2023, 1, 1), day)
+    assert_same_rows(chained, spark_rows(web.users_cumulated_state(days, day)), "chained daily steps")
