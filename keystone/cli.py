@@ -2,6 +2,7 @@
 
     python -m keystone list
     python -m keystone run engagement_time --data /data/raw --out /data/marts/engagement_time
+    python -m keystone explain engagement_time --data /data/raw
 """
 
 from __future__ import annotations
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", help="write the result here as Parquet (default: show 20 rows)")
     run.add_argument("--master", default=None)
+    explain = sub.add_parser("explain", help="print a job's formatted physical plan")
+    explain.add_argument("job")
+    explain.add_argument("--data", required=True, help="folder holding <table>.parquet files")
+    explain.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -52,6 +57,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = get_session(args.master, f"keystone-{args.job}")
     result = available[args.job](spark, args.data)
+    if args.command == "explain":
+        result.explain("formatted")
+        return
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
