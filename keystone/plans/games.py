@@ -363,3 +363,35 @@ SELECT player_id AS subject_identifier, 'player' AS subject_type, game_id AS obj
 FROM (SELECT DISTINCT * FROM game_details)
 QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY team_id) = 1
 """
+
+
+def player_pair_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's weighted degree in the teammate and opponent graph, without building pairs.
+
+    For every game a player has a line in, teammates are the other players with a line for the
+    same team and opponents the players of the other teams; summing over games gives, per
+    player and edge type, the total games shared over all partners (the sum of the pair
+    edges' game counts). Lines are counted from per-(game, team) and per-game aggregates joined
+    back, so the work stays linear in the number of lines even for a very large game.
+    """
+    lines = player_games(read_table(spark, data_dir, "game_details")).select("player_id", "game_id", "team_id")
+    per_team = lines.groupBy("game_id", "team_id").agg(F.count(F.lit(1)).alias("_team_lines"))
+    per_game = lines.groupBy("game_id").agg(F.count(F.lit(1)).alias("_game_lines"))
+    joined = lines.join(per_team, ["game_id", "team_id"]).join(per_game, "game_id")
+    degrees = joined.groupBy("player_id").agg(
+        F.sum(F.col("_team_lines") - 1).cast("bigint").alias("shares_team"),
+        F.sum(F.col("_game_lines") - F.col("_team_lines")).cast("bigint").alias("plays_against"),
+        F.count(F.lit(1)).alias("games"))
+    return degrees.select("player_id", "games", "shares_team", "plays_against")
+
+
+PLAYER_PAIR_DEGREES_SQL = """
+WITH l AS (SELECT player_id, game_id, MIN(team_id) AS team_id FROM (SELECT DISTINCT * FROM game_details)
+           GROUP BY player_id, game_id),
+p AS (SELECT a.player_id AS s, b.player_id AS o, a.team_id = b.team_id AS same
+      FROM l a JOIN l b ON a.game_id = b.game_id AND a.player_id <> b.player_id)
+SELECT l.player_id, COUNT(*) AS games,
+       (SELECT COUNT(*) FROM p WHERE p.s = l.player_id AND p.same) AS shares_team,
+       (SELECT COUNT(*) FROM p WHERE p.s = l.player_id AND NOT p.same) AS plays_against
+FROM l GROUP BY l.player_id
+"""
