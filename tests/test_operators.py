@@ -143,3 +143,15 @@ def test_sessions_split_strictly_above_gap(spark, gap_rows, expected):
                                "ip string, host string, ts timestamp")
     out = sessionize(df, ["ip", "host"], "ts", 300, chunk_seconds=60).orderBy("session_start").collect()
     assert [r.events for r in out] == expected
+
+
+def test_sessions_count_redelivered_copies_once_when_asked(spark):
+    from keystone.operators.sessions import sessionize
+    base = dt.datetime(2023, 1, 1, 10)
+    rows = [("u", 1, base), ("u", 1, base), ("u", 2, base + dt.timedelta(seconds=60)),
+            ("u", 3, base + dt.timedelta(seconds=60)), ("u", 4, base + dt.timedelta(seconds=1000))]
+    df = spark.createDataFrame(rows, "user string, event_id int, ts timestamp")
+    once = sessionize(df, ["user"], "ts", 300, distinct_by="event_id").orderBy("session_start").collect()
+    assert [r.events for r in once] == [3, 1]
+    every = sessionize(df, ["user"], "ts", 300).orderBy("session_start").collect()
+    assert [r.events for r in every] == [4, 1]
