@@ -74,12 +74,13 @@ def bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def match_tables_bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the three tables into 16-bucket tables; one row per table with rows and match ids
-    written, counted from the stored tables."""
-    written = load_bucketed_tables(spark, data_dir)
+    """Load the three tables into 16-bucket tables; one row per table with the rows and match
+    ids written (counted from the rows handed to each writer, so the many small files of the
+    day-partitioned matches table are not listed and read again)."""
+    load_bucketed_tables(spark, data_dir)
     counts = None
-    for table, qualified in written.items():
-        one = spark.table(qualified).agg(
+    for table, source in BUCKETED_TABLES.items():
+        one = read_table(spark, data_dir, source, declared=True).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(BUCKET_KEY).alias("match_ids"))
         counts = one if counts is None else counts.unionByName(one)

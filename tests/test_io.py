@@ -51,3 +51,12 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
     assert {"engagement_time", "top_maps", "unit_profit"} <= set(jobs())
     main(["run", "top_maps", "--data", sf0001, "--out", str(tmp_path / "top_maps")])
     assert spark.read.parquet(str(tmp_path / "top_maps")).count() > 0
+
+
+def test_bucketed_match_tables_read_back_as_their_sources(spark, sf0001):
+    from keystone.plans import matches
+    names = matches.load_bucketed_tables(spark, sf0001)
+    for table, source in matches.BUCKETED_TABLES.items():
+        raw = read_table(spark, sf0001, source)
+        stored = spark.table(names[table]).select(*raw.columns)
+        assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0, table
