@@ -43,12 +43,10 @@ def norm(value, digits: int = 6):
         return value
     if isinstance(value, dict):
         return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
+    if hasattr(value, "asDict"):  # a struct: compared as its field-value pairs, like a DuckDB struct
         return norm(value.asDict(recursive=False), digits)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return norm(value.asDict(recursive=False), digits)
     return value
 
 
