@@ -35,3 +35,17 @@ def test_user_vertex_and_cumulated_days(spark, tmp_path):
         (1, [dt.date(2023, 3, 30), dt.date(2023, 3, 31)], dt.date(2023, 3, 31))]
     sessions = sorted((r.ip, r.events) for r in streams.web_sessions_batch(spark, str(tmp_path)).collect())
     assert sessions == [("10.0.0.1", 1), ("10.0.0.1", 2), ("10.0.0.2", 1)]
+
+
+def test_reduced_monthly_fact_zero_fills_missing_days(spark, tmp_path):
+    d1, d3 = dt.datetime(2023, 1, 1, 12), dt.datetime(2023, 1, 3, 12)
+    events = spark.createDataFrame([  # made-up events: day 1 has user 1 twice and one anonymous hit
+        (1, 1, None, "10.0.0.1", "h.example", "/", None, "pageview", d1, d1),
+        (2, 1, None, "10.0.0.1", "h.example", "/", None, "click", d1, d1),
+        (3, None, None, "10.0.0.9", "h.example", "/", None, "pageview", d1, d1),
+        (4, 2, None, "10.0.0.2", "h.example", "/", None, "pageview", d3, d3),
+    ], TABLE_SCHEMAS["web_events"])
+    events.write.parquet(str(tmp_path / "web_events.parquet"))
+    rows = web.host_activity_reduced(spark, str(tmp_path), as_of=dt.date(2023, 1, 3)).collect()
+    assert [(r.month, r.host, r.hit_array, r.unique_visitors) for r in rows] == [
+        (dt.date(2023, 1, 1), "h.example", [3, 0, 1], [1, 0, 1])]
