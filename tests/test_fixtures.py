@@ -49,3 +49,18 @@ def test_reduced_monthly_fact_zero_fills_missing_days(spark, tmp_path):
     rows = web.host_activity_reduced(spark, str(tmp_path), as_of=dt.date(2023, 1, 3)).collect()
     assert [(r.month, r.host, r.hit_array, r.unique_visitors) for r in rows] == [
         (dt.date(2023, 1, 1), "h.example", [3, 0, 1], [1, 0, 1])]
+
+
+def test_medal_class_counts_awards_not_award_medal_pairs(spark, tmp_path):
+    from keystone.plans import matches
+    t = dt.datetime(2016, 1, 1, 12)
+    spark.createDataFrame([("m1", "map-a", True, "p1", t)], TABLE_SCHEMAS["matches"]) \
+        .write.parquet(str(tmp_path / "matches.parquet"))
+    spark.createDataFrame([  # made-up medals: four classified, one of the wanted class
+        (1, "Double Kill", "Multikill", 1, "two kills"), (2, "Spree", "KillingSpree", 2, "five kills"),
+        (3, "Assist", "Assist", 1, "helped"), (4, "Headshot", "Sniper", 1, "aimed")], TABLE_SCHEMAS["medals"]) \
+        .write.parquet(str(tmp_path / "medals.parquet"))
+    spark.createDataFrame([("m1", "gamer one", 1, 1), ("m1", "gamer one", 2, 3), ("m1", "gamer two", 3, 1)],
+                          TABLE_SCHEMAS["medals_matches_players"]).write.parquet(str(tmp_path / "medals_matches_players.parquet"))
+    rows = matches.medal_class_by_map(spark, str(tmp_path)).collect()
+    assert [(r["rank"], r.mapid, r.awards, r.medals_earned) for r in rows] == [(1, "map-a", 1, 3)]
