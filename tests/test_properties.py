@@ -159,3 +159,21 @@ def test_sorted_layouts_keep_every_row(spark, odd):
     for layout in layouts:
         stored = spark.read.parquet(work_path(spark, odd, "sorted_match_layouts", layout)).select(*enriched.columns)
         assert stored.exceptAll(enriched).count() == 0 and enriched.exceptAll(stored).count() == 0
+
+
+try:
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+except ImportError:  # the property tests below need hypothesis
+    given = None
+
+if given is not None:
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 4000)), min_size=1, max_size=60),
+           st.sampled_from([60, 300, 900]))
+    def test_sessionize_property(spark, rows, chunk):
+        data = [(k, BASE + dt.timedelta(seconds=s)) for k, s in rows]
+        df = spark.createDataFrame(data, "key string, ts timestamp")
+        got = sorted(tuple(r) for r in sessionize(df, ["key"], "ts", 300, chunk_seconds=chunk)
+                     .select("key", "session_start", "session_last", "events").collect())
+        assert got == brute_sessions(data, 300)
