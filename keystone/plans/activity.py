@@ -111,7 +111,8 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_activity_table(events: DataFrame, span_end: dt.date = SPAN_END) -> DataFrame:
     """Per user with a signup: requests, views and profile completion in the first 7 and 30
-    days, all events in the first 30 days, and whether 30 days fit in the span."""
+    days, all events in the first 30 days, whether 30 days fit in the span, and the user's
+    last active day (from the same pass over the user's events)."""
     signups = first_signups(events)
     joined = events.join(signups, "user_id")
     t, start = F.col("event_time"), F.col("signup_time")
@@ -125,14 +126,19 @@ def early_activity_table(events: DataFrame, span_end: dt.date = SPAN_END) -> Dat
         (count_in_window(t, start, 7, is_type("profile_complete")) > 0).alias("completed_profile_7d"),
         count_in_window(t, start, 30, is_type("connection_request")).alias("requests_30d"),
         count_in_window(t, start, 30, is_type("content_view")).alias("views_30d"),
-        count_in_window(t, start, 30).alias("events_30d"))
+        count_in_window(t, start, 30).alias("events_30d"),
+        F.max(utc_day("event_time")).alias("last_day"))
     span_close = F.lit(dt.datetime.combine(span_end + dt.timedelta(days=1), dt.time())).cast("timestamp")
     return agg.withColumn("full_30d", (start + F.expr("INTERVAL 30 DAYS")) <= span_close)
 
 
+EARLY_ACTIVITY_COLUMNS = ["user_id", "signup_time", "requests_7d", "views_7d", "completed_profile_7d",
+                          "requests_30d", "views_30d", "events_30d", "full_30d"]
+
+
 def early_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per new user, activity in their first 7 and 30 days after sign-up."""
-    return early_activity_table(user_events(spark, data_dir))
+    return early_activity_table(user_events(spark, data_dir)).select(*EARLY_ACTIVITY_COLUMNS)
 
 
 SIGNUP_FUNNEL_SQL = f"""

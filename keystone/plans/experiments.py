@@ -95,10 +95,6 @@ EXPERIMENT_WEEKLY_REPORT_SQL = " UNION ALL ".join(
 # ---------------------------------------------------------------- readouts
 
 
-def _last_active_day(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id").agg(F.max(utc_day("event_time")).alias("last_day"))
-
-
 def _retained(signup_time: str, last_day: str, days: int, span_end: dt.date):
     signup_day = utc_day(signup_time)
     observable = F.date_add(signup_day, days) <= F.lit(span_end)
@@ -108,8 +104,7 @@ def _retained(signup_time: str, last_day: str, days: int, span_end: dt.date):
 def onboarding_experiment_readout(spark: SparkSession, data_dir: str, span_end: dt.date = SPAN_END) -> DataFrame:
     """Onboarding experiment: profile completion, first-week requests and views and 30-day
     retention of new users per cell, with lift over control."""
-    ev = user_events(spark, data_dir)
-    units = early_activity_table(ev, span_end).join(_last_active_day(ev), "user_id")
+    units = early_activity_table(user_events(spark, data_dir), span_end)
     units = units.select("user_id", F.col("completed_profile_7d").cast("int").alias("completed"),
                          "requests_7d", "views_7d",
                          _retained("signup_time", "last_day", 30, span_end).alias("retained"))
