@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from keystone.functions.columns import cell_of_bucket, hash_bucket, month_start, seconds_between, utc_day
 from keystone.operators.metrics import count_in_window, lift_over_control
-from keystone.plans.activity import _SESSIONS_SQL, CLICK_TYPES, early_activity_table, first_signups, user_events, user_sessions
+from keystone.operators.sessions import sessionize
+from keystone.plans.activity import (_SESSIONS_SQL, CLICK_TYPES, SESSION_GAP_SECONDS, early_activity_table,
+                                     first_signups, user_events)
 from keystone.plans.web import EVENT_FIRST_ARRIVALS, SPAN_END
 from keystone.session import work_path
 from keystone.sources.sinks import publish
@@ -122,16 +124,27 @@ def onboarding_experiment_readout(spark: SparkSession, data_dir: str, span_end:
 
 def feed_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed experiment: time per session, feed click-through and active months per cell,
-    with lift over control; every user is a unit."""
-    ev = user_events(spark, data_dir)
+    with lift over control; every user is a unit.
+
+    Everything comes from one pass over the user sessions: feed clicks and impressions are
+    summed per session, and a user's active months are the months their sessions span (a
+    session has an event at least every 5 minutes, so every month between its first and last
+    event has one).
+    """
     kind = F.col("event_type")
-    per_user = ev.groupBy("user_id").agg(
-        F.count_if(kind == "feed_click").alias("_clicks"), F.count_if(kind == "feed_impression").alias("_imps"),
-        F.count_distinct(month_start("event_time")).alias("active_months"))
-    sessions = user_sessions(spark, data_dir).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_sessions"),
-        F.sum(seconds_between("session_last", "session_start")).alias("_seconds"))
-    units = per_user.join(sessions, "user_id", "left").select(
+    sums = {"feed_clicks": F.when(kind == "feed_click", 1).otherwise(0).cast("bigint"),
+            "feed_impressions": F.when(kind == "feed_impression", 1).otherwise(0).cast("bigint")}
+    sessions = sessionize(user_events(spark, data_dir), ["user_id"], "event_time", SESSION_GAP_SECONDS, sums)
+    months = F.sequence(month_start("session_start"), month_start("session_last"), F.expr("INTERVAL 1 MONTH"))
+    spans = sessions.select("*", F.posexplode(months).alias("_pos", "_month"))
+    first = F.col("_pos") == 0
+    per_user = spans.groupBy("user_id").agg(
+        F.count_if(first).alias("_sessions"),
+        F.sum(F.when(first, seconds_between("session_last", "session_start"))).alias("_seconds"),
+        F.sum(F.when(first, F.col("feed_clicks"))).alias("_clicks"),
+        F.sum(F.when(first, F.col("feed_impressions"))).alias("_imps"),
+        F.count_distinct("_month").alias("active_months"))
+    units = per_user.select(
         "user_id", (F.col("_seconds") / F.col("_sessions")).alias("session_seconds"),
         F.try_divide(F.col("_clicks").cast("double"), F.nullif(F.col("_imps"), F.lit(0)).cast("double")).alias("ctr"),
         "active_months")
