@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keystone.operators.dedup import pick_one
+
 from keystone.functions.columns import col_of
 
 
@@ -35,8 +37,10 @@ def classify_mean(values: Column, thresholds: Sequence[tuple[str, float]], defau
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows unchanged plus incoming rows whose key is absent from the target."""
-    fresh = incoming.join(target.select(*keys), list(keys), "left_anti")
+    """Target rows unchanged plus incoming rows whose key is absent from the target.
+
+    Of several incoming rows with one key the smallest, by its other columns in order, is added."""
+    fresh = pick_one(incoming.join(target.select(*keys), list(keys), "left_anti"), keys, [])
     return target.unionByName(fresh.select(*target.columns))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keystone.operators.dedup import drop_copies
 from keystone.operators.dimensions import classify_mean, insert_if_absent, sort_records, update_from
 from keystone.operators.scd import changed, runs_from_snapshots, scd2_merge
-from keystone.plans.resumable import code_fingerprint, run_steps
+from keystone.plans.resumable import input_version, run_steps
 from keystone.session import work_path
 from keystone.sources.sinks import publish
 from keystone.sources.tables import NATURAL_KEYS, read_table
@@ -105,7 +105,7 @@ def actor_yearly_cumulation(spark: SparkSession, data_dir: str, first: int = FIR
     """Grow the dimension one year at a time from ``first`` to ``last``, one stored partition
     per year; after a stop the run resumes after the last complete chunk of years."""
     films = films_once(spark, data_dir)
-    path = work_path(spark, data_dir, "actor_yearly", code_fingerprint(), f"{first}_{last}")
+    path = work_path(spark, data_dir, "actor_yearly", input_version(spark, f"{data_dir}/actor_films.parquet"), f"{first}_{last}")
 
     def compute(previous, a, b):
         return cumulate_years(previous, films, a, b)

@@ -115,15 +115,15 @@ FROM (SELECT DISTINCT * FROM subscriptions) GROUP BY 1, 2
 
 def net_revenue_retention(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2021, 2, 1),
                           last: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
-    """Per month M: accounts billed in M-1 and their revenue then, how many of them are still
-    billed in M and what they bring in M (upgrades, downgrades and cancellations included),
+    """Per month M: accounts that paid in M-1 and their revenue then, how many of them still
+    pay in M and what they bring in M (upgrades, downgrades and cancellations included),
     and net revenue retention = revenue in M / revenue in M-1 of that starting base."""
     subs = subscriptions_once(spark, data_dir)
     base = subs.select("account_id", F.add_months("month", 1).alias("month"),
                        F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("start_revenue"))
     now = subs.select("account_id", "month", F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("revenue_now"),
-                      F.lit(1).alias("_kept"))
-    joined = base.where((F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last))) \
+                      F.when(F.col("revenue") > 0, 1).alias("_kept"))
+    joined = base.where((F.col("start_revenue") > 0) & (F.col("month") >= F.lit(first)) & (F.col("month") <= F.lit(last))) \
         .join(now, ["account_id", "month"], "left")
     out = joined.groupBy("month").agg(
         F.count(F.lit(1)).alias("start_accounts"), F.sum("start_revenue").cast(MONEY).alias("start_revenue"),
@@ -135,9 +135,9 @@ def net_revenue_retention(spark: SparkSession, data_dir: str, first: dt.date = d
 NET_REVENUE_RETENTION_SQL = """
 WITH s AS (SELECT DISTINCT * FROM subscriptions),
 b AS (SELECT account_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, COALESCE(revenue, 0) AS sr FROM s),
-j AS (SELECT b.month, b.sr, n.account_id IS NOT NULL AS kept, COALESCE(n.revenue, 0) AS rn
+j AS (SELECT b.month, b.sr, COALESCE(n.revenue > 0, FALSE) AS kept, COALESCE(n.revenue, 0) AS rn
       FROM b LEFT JOIN s n ON n.account_id = b.account_id AND n.month = b.month
-      WHERE b.month BETWEEN DATE '2021-02-01' AND DATE '2023-12-01')
+      WHERE b.sr > 0 AND b.month BETWEEN DATE '2021-02-01' AND DATE '2023-12-01')
 SELECT month, COUNT(*) AS start_accounts, SUM(sr)::DECIMAL(38,2) AS start_revenue,
        COUNT(*) FILTER (WHERE kept) AS retained_accounts, SUM(rn)::DECIMAL(38,2) AS retained_revenue,
        CASE WHEN SUM(sr) <> 0 THEN CAST(SUM(rn) AS DOUBLE) / CAST(SUM(sr) AS DOUBLE) END AS net_revenue_retention
@@ -175,7 +175,7 @@ def expenses_by_team_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly expenses per team and normalized category (trimmed, lower case, NULL as
     'uncategorized')."""
     ex = expenses_once(spark, data_dir)
-    category = F.coalesce(F.lower(F.trim("category")), F.lit("uncategorized"))
+    category = F.coalesce(F.lower(F.regexp_replace("category", r"^\s+|\s+$", "")), F.lit("uncategorized"))
     return ex.groupBy(month_start("booked_on").alias("month"), "team", category.alias("category")).agg(
         F.sum("amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("entries"))
 
@@ -233,7 +233,7 @@ SELECT *, CASE WHEN subscribers > 0 THEN CAST(profit AS DOUBLE) / subscribers EN
 """
 EXPENSES_BY_TEAM_MONTH_SQL = """
 SELECT CAST(date_trunc('month', booked_on) AS DATE) AS month, team,
-       COALESCE(lower(trim(category)), 'uncategorized') AS category, SUM(amount)::DECIMAL(38,2) AS amount,
+       COALESCE(lower(trim(category, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), 'uncategorized') AS category, SUM(amount)::DECIMAL(38,2) AS amount,
        COUNT(*) AS entries
 FROM (SELECT DISTINCT * FROM expenses WHERE amount IS NOT NULL) GROUP BY 1, 2, 3
 """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keystone.functions.columns import utc_day
 from keystone.operators.dedup import drop_copies
 from keystone.operators.ranking import rank_rows, top_k
+from keystone.plans.resumable import input_version
 from keystone.session import reliable_checkpoint, shared_dir, work_path
 from keystone.sources.sinks import write_bucketed, write_sorted
 from keystone.sources.tables import NATURAL_KEYS, read_table
@@ -31,12 +32,13 @@ BUCKETED_TABLES = {
 
 
 def _database(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """A catalog database for one input folder and the shared folder holding its tables.
+    """A catalog database for one input folder, as its files are now, and the shared folder holding its tables.
 
     Tables are external (their files live at an explicit path), so a later session with an
     empty catalog can overwrite them in place.
     """
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    sources = [f"{data_dir}/{source}.parquet" for source in BUCKETED_TABLES.values()]
+    tag = f"{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}_{input_version(spark, *sources)}"
     name = f"keystone_{tag}"
     location = f"{shared_dir(spark)}/keystone/{tag}/warehouse"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
@@ -51,15 +53,11 @@ def load_bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     written = {}
     for table, source in BUCKETED_TABLES.items():
         df = read_table(spark, data_dir, source, declared=True)
-        partition_by, per_bucket = [], None
+        partition_by = []
         if source == "matches":
-            # One row per match and one partition per day: a single task per bucket keeps the
-            # file count at buckets x days.
-            df = df.withColumn("completion_day", utc_day("completion_date"))
-            partition_by, per_bucket = ["completion_day"], 1
+            df, partition_by = df.withColumn("completion_day", utc_day("completion_date")), ["completion_day"]
         qualified = f"{db}.{table}"
-        write_bucketed(df, qualified, BUCKET_KEY, BUCKETS, path=f"{location}/{table}", partition_by=partition_by,
-                       tasks_per_bucket=per_bucket)
+        write_bucketed(df, qualified, BUCKET_KEY, BUCKETS, path=f"{location}/{table}", partition_by=partition_by)
         written[table] = qualified
     return written
 
@@ -75,12 +73,10 @@ def bucketed_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def match_tables_bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three tables into 16-bucket tables; one row per table with the rows and match
-    ids written (counted from the rows handed to each writer, so the many small files of the
-    day-partitioned matches table are not listed and read again)."""
-    load_bucketed_tables(spark, data_dir)
+    ids written, counted in the stored tables."""
     counts = None
-    for table, source in BUCKETED_TABLES.items():
-        one = read_table(spark, data_dir, source, declared=True).agg(
+    for table, stored in load_bucketed_tables(spark, data_dir).items():
+        one = spark.table(stored).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
             F.count_distinct(BUCKET_KEY).alias("match_ids"))
         counts = one if counts is None else counts.unionByName(one)

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 from collections.abc import Callable
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +19,23 @@ from pyspark.sql import functions as F
 from keystone.sources.sinks import try_read_parquet, write_parquet
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Hash of this package's source, so a stored run is never resumed by different code."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:12]
+#: Part of every stored state's path. Raise it when stored states can no longer be read or continued.
+STATE_VERSION = "v1"
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Digest of the names, sizes and times of the files under ``paths``.
+
+    Stored results keep it in their path, so they are used again only while their input is unchanged.
+    """
+    found = []
+    for path in paths:
+        system, root = _fs(spark, path)
+        files = system.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def _fs(spark: SparkSession, path: str):

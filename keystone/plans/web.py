@@ -18,7 +18,7 @@ from keystone.operators.datelist import (active_days, advance_datelist, advance_
                                          datelist, datelist_epochs, reduce_monthly)
 from keystone.operators.dedup import pick_one
 from keystone.operators.graph import to_vertices
-from keystone.plans.resumable import code_fingerprint, day_range, run_steps
+from keystone.plans.resumable import day_range, input_version, run_steps
 from keystone.session import work_path
 from keystone.sources.sinks import publish, try_read_parquet, write_parquet
 from keystone.sources.tables import read_table
@@ -111,7 +111,7 @@ def host_datelist_incremental(spark: SparkSession, data_dir: str, first: dt.date
     Days run in chunks (see ``resumable``); the returned rows are the state after ``last``.
     """
     ev = read_table(spark, data_dir, "web_events")
-    path = work_path(spark, data_dir, "hosts_cumulated_daily", code_fingerprint(), f"{first}_{last}")
+    path = work_path(spark, data_dir, "hosts_cumulated_daily", input_version(spark, f"{data_dir}/web_events.parquet"), f"{first}_{last}")
 
     def compute(previous, a, b):
         days = active_days(between_days(ev, a, b), ["host"], utc_day("event_time"))
@@ -149,19 +149,18 @@ def host_activity_reduced(spark: SparkSession, data_dir: str, since: dt.date = S
                           as_of: dt.date = SPAN_END) -> DataFrame:
     """Per (month, host): arrays of daily hits (distinct events) and daily unique visitors,
     written as the host_activity_reduced table with one partition per month."""
-    ev = events_once(spark, data_dir, "host", "user_id", "event_time").withColumn("day", utc_day("event_time"))
-    ev = ev.where((F.col("day") >= F.lit(since)) & (F.col("day") <= F.lit(as_of)))
-    daily = ev.groupBy("host", "day").agg(F.count(F.lit(1)).alias("hit_array"),
-                                          F.count_distinct("user_id").alias("unique_visitors"))
+    ev = between_days(read_table(spark, data_dir, "web_events"), since, as_of)
+    daily = ev.groupBy("host", utc_day("event_time").alias("day")).agg(F.count_distinct("event_id").alias("hit_array"),
+                                                                       F.count_distinct("user_id").alias("unique_visitors"))
     out = reduce_monthly(daily, ["host"], ["hit_array", "unique_visitors"], as_of)
     return publish(spark, out, work_path(spark, data_dir, "host_activity_reduced"), partition_by=["month"],
                    columns=["month", "host", "hit_array", "unique_visitors"])
 
 
-HOST_ACTIVITY_REDUCED_SQL = f"""
-WITH d AS (SELECT host, CAST(event_time AS DATE) AS day, COUNT(*) AS hits,
+HOST_ACTIVITY_REDUCED_SQL = """
+WITH d AS (SELECT host, CAST(event_time AS DATE) AS day, COUNT(DISTINCT event_id) AS hits,
                   COUNT(DISTINCT user_id) AS visitors
-           FROM {EVENT_FIRST_ARRIVALS} WHERE CAST(event_time AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
+           FROM web_events WHERE CAST(event_time AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
            GROUP BY 1, 2),
 m AS (SELECT DISTINCT host, CAST(date_trunc('month', day) AS DATE) AS month FROM d),
 g AS (SELECT m.month, m.host, CAST(s.day AS DATE) AS day FROM m,
@@ -218,7 +217,7 @@ def users_cumulated_backfill(spark: SparkSession, data_dir: str, first: dt.date
                              last: dt.date = SPAN_END, chunk_days: int = 92) -> DataFrame:
     """Every daily state of users_cumulated from ``first`` to ``last``, one partition per day;
     after a stop the run resumes from the last complete chunk of days."""
-    path = work_path(spark, data_dir, "users_cumulated_backfill", code_fingerprint(), f"{first}_{last}")
+    path = work_path(spark, data_dir, "users_cumulated_backfill", input_version(spark, f"{data_dir}/web_events.parquet"), f"{first}_{last}")
 
     def compute(previous, a, b):
         days = _user_days(spark, data_dir, a, b)
@@ -247,37 +246,37 @@ FROM cal JOIN d ON d.day <= cal.date GROUP BY d.user_id, cal.date
 
 def events_by_browser_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct events and users per browser type, for events with a known device."""
-    ev = events_once(spark, data_dir, "device_id", "user_id", "event_time").where(F.col("device_id").isNotNull())
-    joined = ev.join(devices_once(spark, data_dir), "device_id")
+    ev = read_table(spark, data_dir, "web_events").where(F.col("device_id").isNotNull())
+    joined = ev.select("event_id", "device_id", "user_id", "event_time").join(devices_once(spark, data_dir), "device_id")
     return (joined.groupBy(utc_day("event_time").alias("day"), "browser_type")
-            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))
+            .agg(F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users")))
 
 
 def daily_host_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact unique visitors, events and anonymous events per (day, host)."""
-    ev = events_once(spark, data_dir, "host", "user_id", "event_time")
+    ev = read_table(spark, data_dir, "web_events")
     return (ev.groupBy(utc_day("event_time").alias("day"), "host")
-            .agg(F.count_distinct("user_id").alias("visitors"), F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("user_id").isNull()).alias("anonymous_events")))
+            .agg(F.count_distinct("user_id").alias("visitors"), F.count_distinct("event_id").alias("events"),
+                 F.count_distinct(F.when(F.col("user_id").isNull(), F.col("event_id"))).alias("anonymous_events")))
 
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct visitors per (day, host) estimated with HyperLogLog++ (relative standard error
     ``rsd``; sketches merge map-side, so no per-user shuffle), with exact event counts."""
-    ev = events_once(spark, data_dir, "host", "user_id", "event_time")
+    ev = read_table(spark, data_dir, "web_events")
     return (ev.groupBy(utc_day("event_time").alias("day"), "host")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_estimate"),
-                 F.count(F.lit(1)).alias("events")))
+                 F.count_distinct("event_id").alias("events")))
 
 
-EVENTS_BY_BROWSER_DAILY_SQL = f"""
-SELECT CAST(e.event_time AS DATE) AS day, d.browser_type, COUNT(*) AS events,
+EVENTS_BY_BROWSER_DAILY_SQL = """
+SELECT CAST(e.event_time AS DATE) AS day, d.browser_type, COUNT(DISTINCT e.event_id) AS events,
        COUNT(DISTINCT e.user_id) AS users
-FROM {EVENT_FIRST_ARRIVALS} e JOIN (SELECT DISTINCT device_id, browser_type FROM devices) d ON e.device_id = d.device_id
+FROM web_events e JOIN (SELECT DISTINCT device_id, browser_type FROM devices) d ON e.device_id = d.device_id
 GROUP BY 1, 2
 """
-DAILY_HOST_UNIQUE_VISITORS_SQL = f"""
+DAILY_HOST_UNIQUE_VISITORS_SQL = """
 SELECT CAST(event_time AS DATE) AS day, host, COUNT(DISTINCT user_id) AS visitors,
-       COUNT(*) AS events, COUNT(*) FILTER (WHERE user_id IS NULL) AS anonymous_events
-FROM {EVENT_FIRST_ARRIVALS} GROUP BY 1, 2
+       COUNT(DISTINCT event_id) AS events, COUNT(DISTINCT event_id) FILTER (WHERE user_id IS NULL) AS anonymous_events
+FROM web_events GROUP BY 1, 2
 """

@@ -69,6 +69,9 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int = 16, path:
         parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(buckets)))
         tasks_per_bucket = max(1, -(-parallelism // buckets))
     staged = df.repartition(buckets * tasks_per_bucket, F.col(key))
+    if partition_by:
+        # One task per partition value and bucket: as few files, and as many tasks as there is data for.
+        staged = df.repartition(*partition_by, F.pmod(F.hash(key), F.lit(buckets)))
     writer = staged.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -90,9 +93,13 @@ def write_sorted(df: DataFrame, path: str, sort_by: Sequence[str],
 
 
 def insert_overwrite(df: DataFrame, table: str) -> None:
-    """Replace the rows of an existing catalog table, matching columns by position."""
+    """Replace the rows of an existing catalog table, matching columns by position.
+
+    Raises ValueError if the number of columns differs; nothing is dropped silently."""
     target_cols = df.sparkSession.table(table).columns
-    df.select(*df.columns[: len(target_cols)]).write.insertInto(table, overwrite=True)
+    if len(df.columns) != len(target_cols):
+        raise ValueError(f"{table} has columns {target_cols}, the rows have {df.columns}")
+    df.write.insertInto(table, overwrite=True)
 
 
 def upsert_rows(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,6 +108,24 @@ def upsert_rows(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return kept.unionByName(batch.select(*current.columns))
 
 
+def jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> bool:
+    """Whether the database lists ``table`` (``schema.table`` or just a name), in any case of letters."""
+    jvm = spark.sparkContext._jvm
+    given = jvm.java.util.Properties()
+    for name, value in properties.items():
+        given.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, given)
+    try:
+        tables = connection.getMetaData().getTables(None, None, "%", None)
+        wanted = table.replace('"', "").lower().split(".")
+        while tables.next():
+            if wanted in ([tables.getString(3).lower()], [(tables.getString(2) or "").lower(), tables.getString(3).lower()]):
+                return True
+        return False
+    finally:
+        connection.close()
+
+
 def jdbc_upsert(batch: DataFrame, url: str, table: str, key: Sequence[str],
                 properties: dict[str, str] | None = None) -> None:
     """Replace the rows of ``table`` whose ``key`` appears in ``batch`` and add new keys.
@@ -108,16 +133,15 @@ def jdbc_upsert(batch: DataFrame, url: str, table: str, key: Sequence[str],
     Meant for ``foreachBatch``: replaying a batch writes the same rows again, so the table
     ends up the same (at-least-once delivery becomes effectively once). The merged table is
     checkpointed before the target is truncated, so the rewrite never reads what it is
-    replacing.
+    replacing. Only a table that the database does not list is created; any other error is
+    passed on and leaves the target as it is.
     """
     spark = batch.sparkSession
     props = dict(properties or {})
-    try:
-        current = spark.read.jdbc(url, table, properties=props)
-    except Exception:  # the table does not exist yet: the batch is its first content
-        batch.write.jdbc(url, table, mode="overwrite", properties=props)
+    if not jdbc_table_exists(spark, url, table, props):
+        batch.write.jdbc(url, table, mode="error", properties=props)
         return
-    merged = reliable_checkpoint(upsert_rows(current, batch, key))
+    merged = reliable_checkpoint(upsert_rows(spark.read.jdbc(url, table, properties=props), batch, key))
     merged.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=props)
 
 

@@ -1,8 +1,9 @@
 """Readers and writers round-trip their rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from keystone.sources.sinks import insert_overwrite, write_bucketed, write_sorted
+from keystone.sources.sinks import insert_overwrite, jdbc_upsert, write_bucketed, write_sorted
 from keystone.sources.tables import read_csv, read_table
 
 
@@ -60,3 +61,16 @@ def test_bucketed_match_tables_read_back_as_their_sources(spark, sf0001):
         raw = read_table(spark, sf0001, source)
         stored = spark.table(names[table]).select(*raw.columns)
         assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0, table
+
+
+def test_insert_overwrite_refuses_other_columns(spark):
+    spark.range(2).write.mode("overwrite").saveAsTable("one_column")
+    with pytest.raises(ValueError):
+        insert_overwrite(spark.range(3).selectExpr("id", "id + 1 AS more"), "one_column")
+    assert spark.table("one_column").count() == 2
+    spark.sql("DROP TABLE one_column")
+
+
+def test_upsert_passes_on_connection_errors(spark):
+    with pytest.raises(Exception, match="driver"):
+        jdbc_upsert(spark.range(1), "jdbc:nosuchdatabase://host/db", "t", ["id"])

@@ -40,8 +40,8 @@ def test_ingest_quarantines_and_restart_adds_nothing(spark, sf0001, tmp_path):
 
 def test_session_stream_matches_batch(spark, tmp_path):
     origin = dt.datetime(2023, 1, 1)
-    rows = [("192.168.1.1", "a.example", 0), ("192.168.1.1", "a.example", 10),
-            ("192.168.1.2", "b.example", 300), ("192.168.1.3", "c.example", 360),
+    rows = [("10.1.0.7", "a.example", 5), ("10.1.0.7", "a.example", 47), ("10.1.0.7", "a.example", 200),
+            ("10.2.0.4", "b.example", 130), ("10.3.0.9", "c.example", 420),
             ("10.9.9.9", "z.example", 100000)]  # made-up events; the last one closes the others
     schema = TABLE_SCHEMAS["web_events"]
     df = spark.createDataFrame([(i, None, None, ip, host, "/", None, "click", origin + dt.timedelta(seconds=s),
@@ -51,7 +51,7 @@ def test_session_stream_matches_batch(spark, tmp_path):
     sink = str(tmp_path / "sessions")
     query = jobs.sessionize_stream(spark, folder, sink, str(tmp_path / "ck"))
     streamed = sorted((r.host, r.events) for r in spark.read.parquet(sink).collect())
-    assert streamed == [("a.example", 2), ("b.example", 1), ("c.example", 1)]
+    assert streamed == [("a.example", 3), ("b.example", 1), ("c.example", 1)]
     assert jobs.dropped_rows(query) == 0
     batch = sorted((r.host, r.events) for r in streams.session_rows(df).collect())
     assert [b for b in batch if b[0] != "z.example"] == streamed
