@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from keystone.llm.storage import free_name
+
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
@@ -48,7 +50,7 @@ class LanguageModel:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages))
 
-    def predict(self, texts: list[str | None], seen: dict[str, np.ndarray]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: list[str | None], seen: WordScores) -> Iterator[tuple[str, float]]:
         """(language, its share of the likelihood) per text; ``seen`` keeps scores of words between calls."""
         for text in texts:
             words = words_of(text or "")
@@ -57,16 +59,28 @@ class LanguageModel:
                 continue
             if len(seen) > WORDS_KEPT:
                 seen.clear()
-            total = np.zeros(len(self.languages))
-            for word, n in Counter(words).items():
-                if (score := seen.get(word)) is None:
-                    score = seen[word] = self.score_word(word)
-                total += n * score
+            places = list(map(seen.__getitem__, words))
+            total = seen.scores[places].sum(axis=0)
             share = np.exp(total - total.max())
             best = int(total.argmax())
             yield self.languages[best], float(share[best] / share.sum())
 
 
+class WordScores(dict):
+    """Row of each word in ``scores``, which is filled as words come up."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model, self.scores = model, np.zeros((1024, len(model.languages)))
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        if place == len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
+        self.scores[place] = self.model.score_word(word)
+        return place
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = 5_000,
           entries_per_table: int = 20_000) -> LanguageModel:
     """Count words and n-grams of labelled documents.
@@ -122,7 +136,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, np.ndarray] = {}
+        seen = WordScores(shared.value)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             found = [x for at in range(0, len(texts), 256) for x in shared.value.predict(texts.slice(at, 256).to_pylist(), seen)]
@@ -130,7 +144,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
                                              schema=pa.schema([*list(batch.schema)[:-1], ("lang_pred", pa.string()), ("score", pa.float64())]))
 
     schema = StructType([*[docs.schema[c] for c in kept], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    return docs.select(*kept, F.col(text_col).alias(free_name(docs, "_text"))).mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

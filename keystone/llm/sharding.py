@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keystone.llm.storage import free_name
 from keystone.session import reliable_checkpoint
 
 SLOT_BLOCKS = 1024
@@ -50,7 +51,7 @@ def number_slots(df: DataFrame, shard_col: str = "shard", slot_col: str = "slot"
     task. The rows are kept in the shared folder first, which fixes the numbers for any retry;
     pass only the columns needed. NULL shards are numbered as one more shard.
     """
-    row, block, start = (_free_name(df, x) for x in ("_row", "_block", "_start"))
+    row, block, start = (free_name(df, x) for x in ("_row", "_block", "_start"))
     rows = reliable_checkpoint(df.withColumn(row, F.monotonically_increasing_id()))
     rows = rows.withColumn(block, F.pmod(F.shiftright(row, 33), F.lit(SLOT_BLOCKS)))
     counts = rows.groupBy(F.col(shard_col).alias("_s"), F.col(block).alias("_b")).agg(F.count("*").alias("_n"))
@@ -61,12 +62,6 @@ def number_slots(df: DataFrame, shard_col: str = "shard", slot_col: str = "slot"
     return joined.withColumn(slot_col, F.col(start) + F.col(row) - 1).drop(row, block, start, "_s", "_b")
 
 
-def _free_name(df: DataFrame, name: str) -> str:
-    while name in df.columns:
-        name = f"_{name}"
-    return name
-
-
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """Every document's shard among equal ones by its id, its slot there, and its shard once one more is added.
 

@@ -23,6 +23,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column has it."""
+    while name.lower() in [c.lower() for c in df.columns]:
+        name = f"_{name}"
+    return name
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once and uses it as ``name`` in ``body``, also inside lambda functions."""
     return f"transform(array({value}), {name} -> {body})[0]"

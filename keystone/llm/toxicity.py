@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from keystone.llm.storage import store
+from keystone.llm.storage import free_name, store
 
 WORD = re.compile(r"[^\W\d_]+")
 GRAM = 5
@@ -52,7 +52,7 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], n_features: int, prior: float,
-                            steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+                            steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative positive-unlabelled risk, by Adam over all examples.
 
     With ``prior`` the share of positives among the unlabelled, the risk of negatives is the
@@ -145,7 +145,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], schema=pa.schema([*list(batch.schema)[:-1], ("score", pa.float64())]))
 
     schema = StructType([*[docs.schema[c] for c in kept], StructField("score", DoubleType())])
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    return docs.select(*kept, F.col(text_col).alias(free_name(docs, "_text"))).mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
