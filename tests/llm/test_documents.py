@@ -115,6 +115,30 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert [kept[i].removed for i in range(5)] == [0, 1, 1, 0, 0]
 
 
+def test_line_groups_are_those_of_all_similar_pairs(spark):
+    rng = np.random.default_rng(8)
+    lines = []
+    for line in random_texts(6, 80, 9):
+        for _ in range(12):  # each variant replaces one word of an earlier one
+            words = line.split()
+            words[rng.integers(len(words))] = "new" + str(rng.integers(1000))
+            lines.append(" ".join(words))
+            line = lines[-1 - rng.integers(min(3, len(lines) % 12 or 12))]
+    known = spark.createDataFrame([(i, i, t) for i, t in enumerate(lines)], "id long, line long, normal string")
+    prints = {r.line: r.print for r in line_dedup.fingerprints(known).collect()}
+    hashes = [xxhash.xxh64_intdigest(w, 42) for w in set(lines[0].split())]
+    assert prints[0] % 2**64 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    pairs = [(a, b, lines[a], lines[b]) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 3]
+    root = list(range(len(lines)))
+    for r in spark.createDataFrame(pairs, "a long, b long, x string, y string").where(line_dedup.similar_text("x", "y")).collect():
+        low, high = sorted((root[r.a], root[r.b]))
+        root = [low if x == high else x for x in root]
+    assert len(pairs) > 60 and len(set(root)) < len(lines)
+    found = {r.line: r.root for r in line_dedup.line_groups(known).collect()}
+    assert [found.get(i, i) for i in range(len(lines))] == root
+
+
 def test_languages_are_told_on_held_out_texts(spark):
     rng = np.random.default_rng(4)
     make = lambda parts: " ".join("".join(rng.choice(parts, 2)) for _ in range(12))
