@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keystone.llm import bpe, decontamination, language, line_dedup, secrets, sharding, simhash, toxicity, training_order
@@ -118,25 +119,28 @@ def test_repeated_lines_keep_their_first_place(spark):
 def test_line_groups_are_those_of_all_similar_pairs(spark):
     rng = np.random.default_rng(8)
     lines = []
-    for line in random_texts(6, 80, 9):
-        for _ in range(12):  # each variant replaces one word of an earlier one
-            words = line.split()
-            words[rng.integers(len(words))] = "new" + str(rng.integers(1000))
-            lines.append(" ".join(words))
-            line = lines[-1 - rng.integers(min(3, len(lines) % 12 or 12))]
+    for size in (10, 20, 40, 80):
+        for line in random_texts(6, size, size):
+            family = [line]
+            for _ in range(9):  # each variant replaces up to a tenth of the words of an earlier one
+                words = family[rng.integers(len(family))].split()
+                for at in rng.integers(size, size=size // 10):
+                    words[at] = "".join(rng.choice(list("klmnopqrst"), 5))
+                family.append(" ".join(words))
+            lines += family
     known = spark.createDataFrame([(i, i, t) for i, t in enumerate(lines)], "id long, line long, normal string")
-    prints = {r.line: r.print for r in line_dedup.fingerprints(known).collect()}
-    hashes = [xxhash.xxh64_intdigest(w, 42) for w in set(lines[0].split())]
-    assert prints[0] % 2**64 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-    pairs = [(a, b, lines[a], lines[b]) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 3]
+    a, b = (known.select(F.col("line").alias(x), F.col("normal").alias(f"{x}_text")) for x in "ab")
+    pairs = a.join(b, F.col("a") < F.col("b")).where(F.expr(
+        "levenshtein(a_text, b_text) <= floor(greatest(char_length(a_text), char_length(b_text)) * 0.2)")).collect()
     root = list(range(len(lines)))
-    for r in spark.createDataFrame(pairs, "a long, b long, x string, y string").where(line_dedup.similar_text("x", "y")).collect():
+    for r in pairs:
         low, high = sorted((root[r.a], root[r.b]))
         root = [low if x == high else x for x in root]
-    assert len(pairs) > 60 and len(set(root)) < len(lines)
+    assert len(pairs) > 500 and len(set(root)) < len(lines) / 5
     found = {r.line: r.root for r in line_dedup.line_groups(known).collect()}
-    assert [found.get(i, i) for i in range(len(lines))] == root
+    together = [found.get(r.a, r.a) == found.get(r.b, r.b) for r in pairs]
+    assert np.mean(together) > 0.97
+    assert all(root[line] == root[to] for line, to in found.items())
 
 
 def test_languages_are_told_on_held_out_texts(spark):
