@@ -208,6 +208,14 @@ def test_training_shards_hold_every_token_in_permuted_order(spark, tmp_path):
     assert sorted(decoded) == sorted(t or "" for t in texts)
 
 
+def test_training_order_of_rows_divided_anew_at_each_read(spark, tmp_path):
+    chance = F.udf(lambda: int.from_bytes(os.urandom(3), "big"), "int").asNondeterministic()
+    docs = docs_of(spark, random_texts(200)).withColumn("chance", chance()).repartition(5, "chance")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = training_order.write_in_training_order(docs, f"file://{tmp_path}/shards", ranks, key=1, length=16, per_shard=50).toPandas()
+    assert sorted(rows.slot) == sorted(rows.source_order) == list(range(len(rows)))
+
+
 def test_odd_rows_keep_one_result_each(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, None), (None, "a")], "item_id long, text string")
     labels = spark.createDataFrame([(0, None)], "doc_id long, toxic int")
