@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keystone.operators.dedup import pick_one
 from keystone.operators.prefix import max_before
 from keystone.operators.sessions import sessionize
-from keystone.plans.resumable import STATE_VERSION
+from keystone.plans.resumable import STATE_VERSION, input_version
 from keystone.session import reliable_checkpoint, work_path
 from keystone.sources.sinks import jdbc_upsert, publish, write_parquet
 from keystone.sources.tables import read_table
@@ -130,7 +130,7 @@ def host_session_pairwise_average(spark: SparkSession, data_dir: str) -> DataFra
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users per host, maintained by the streaming job with late rows accepted
     until 72 hours after the start of their event day."""
-    base = work_path(spark, data_dir, "stream_daily_active_users", STATE_VERSION)
+    base = work_path(spark, data_dir, "stream_daily_active_users", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
     jobs.daily_active_users_stream(spark, data_dir, base + "/table", base + "/checkpoint",
                                    file_glob="web_events.parquet")
     daily = spark.read.parquet(base + "/table/daily")
@@ -140,7 +140,7 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming ingest (validation, quarantine, first-arrival dedup, day partitions,
     checkpointed) over the raw events and return the clean table."""
-    base = work_path(spark, data_dir, "web_events_ingest", STATE_VERSION)
+    base = work_path(spark, data_dir, "web_events_ingest", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
     jobs.ingest_web_events(spark, data_dir, base + "/clean", base + "/quarantine", base + "/checkpoint",
                            file_glob="web_events.parquet")
     clean = spark.read.parquet(base + "/clean")
@@ -149,7 +149,7 @@ def web_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming first-arrival deduplication and return the deduplicated table."""
-    base = work_path(spark, data_dir, "click_stream_dedup", STATE_VERSION)
+    base = work_path(spark, data_dir, "click_stream_dedup", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
     jobs.dedup_click_stream(spark, data_dir, base + "/events", base + "/checkpoint", file_glob="web_events.parquet")
     return spark.read.parquet(base + "/events").select(*jobs.EVENT_COLUMNS)
 

@@ -3,6 +3,7 @@ with the batch sessions, and a replayed upsert batch leaves the table unchanged.
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from keystone.plans import streams
@@ -38,6 +39,15 @@ def test_ingest_quarantines_and_restart_adds_nothing(spark, sf0001, tmp_path):
     assert first == raw.select("event_id").distinct().count()
 
 
+def test_rerun_reads_a_replaced_file(spark, sf0001, tmp_path):
+    raw = pq.read_table(f"{sf0001}/web_events.parquet")
+    jobs_run = (streams.web_events_ingest, streams.click_stream_dedup, streams.stream_daily_active_users)
+    for rows in (raw.slice(0, raw.num_rows // 2), raw):
+        pq.write_table(rows, tmp_path / "web_events.parquet")
+        counts = [job(spark, str(tmp_path)).count() for job in jobs_run]
+    assert counts == [job(spark, sf0001).count() for job in jobs_run]
+
+
 def test_session_stream_matches_batch(spark, tmp_path):
     origin = dt.datetime(2023, 1, 1)
     rows = [("10.1.0.7", "a.example", 5), ("10.1.0.7", "a.example", 47), ("10.1.0.7", "a.example", 200),
