@@ -23,6 +23,24 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a key in column ``name`` that differs in every row and is the same whenever it is read.
+
+    A row read from a Parquet table is known by its file and its place there; any other table is
+    first stored with its rows numbered.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.children().head()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        files = plan.relation()
+        # Of several paths, two may name the same file.
+        if files.fileFormat().toString() == "Parquet" and files.location().rootPaths().size() == 1:
+            place = df.metadataColumn("_metadata")
+            return df.select("*", F.struct(place["file_path"].alias("file"), place["row_index"].alias("row")).alias(name))
+    return store(df.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column has it."""
     while name.lower() in [c.lower() for c in df.columns]:

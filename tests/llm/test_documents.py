@@ -116,6 +116,24 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert [kept[i].removed for i in range(5)] == [0, 1, 1, 0, 0]
 
 
+@pytest.fixture(params=["files", "memory"])
+def unnamed_docs(spark, tmp_path, request):
+    """Documents of which two have no id and three share one; the last two are equal."""
+    a, b, c, d, e = random_texts(5, 40, 4)
+    docs = spark.createDataFrame([(None, f"{a}\n{b}"), (None, f"{c}\n{b}"), (7, f"{a}\n{d}"), (7, e), (7, e)], "doc_id long, text string").coalesce(1)
+    if request.param == "files":
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+    return docs
+
+
+def test_lines_of_documents_that_share_an_id_or_have_none(unnamed_docs):
+    a, b, c, d, e = random_texts(5, 40, 4)
+    cleaned = line_dedup.drop_repeated_lines(unnamed_docs)
+    assert cleaned.columns == unnamed_docs.columns
+    assert sorted(r.text for r in cleaned.collect()) == sorted([f"{a}\n{b}", c, d, e, ""])
+
+
 def test_line_groups_are_those_of_all_similar_pairs(spark):
     rng = np.random.default_rng(8)
     lines = []
