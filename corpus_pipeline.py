@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystone.llm import bpe, decontamination, language, line_dedup, simhash
+from keystone.llm.storage import free_name, with_row_key
 from keystone.session import shared_dir
 
 
@@ -28,9 +29,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("id = component_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, or one without an id if no other has one."""
+    key, place = free_name(docs, "_row_key"), free_name(docs, "_place")
+    keyed = with_row_key(docs, key)
+    placed = keyed.withColumn(place, F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"), F.col(key).alias("key")))
+    groups = simhash.near_duplicates(placed, id_col=place)
+    return keyed.join(groups.where("id <=> component_id").select(F.col("id.key").alias(key)), key, "left_semi").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keystone.llm import bpe, decontamination, language, line_dedup, secrets, sharding, simhash, toxicity, training_order
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, line string, _text string"
@@ -134,6 +135,12 @@ def test_lines_of_documents_that_share_an_id_or_have_none(unnamed_docs):
     assert sorted(r.text for r in cleaned.collect()) == sorted([f"{a}\n{b}", c, d, e, ""])
 
 
+def test_near_duplicates_that_share_an_id_or_have_none(spark, unnamed_docs):
+    kept = corpus_pipeline.remove_near_duplicates(spark, unnamed_docs, "")
+    assert kept.columns == unnamed_docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted({r.text for r in unnamed_docs.collect()})
+
+
 def test_line_groups_are_those_of_all_similar_pairs(spark):
     rng = np.random.default_rng(8)
     lines = []
