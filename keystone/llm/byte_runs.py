@@ -43,8 +43,29 @@ def runs(data: np.ndarray, offsets: np.ndarray, allowed: np.ndarray) -> tuple[np
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
+def expand(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts`` whole numbers from each of ``firsts`` on, in a row."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts - ends + counts, counts)
+
+
+def binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Binary values of the given sizes that follow each other in ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes from each start to its end, as binary values."""
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    take = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[take])])
+    return binaries(data[expand(starts, ends - starts)], ends - starts)
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary values of ``counts`` words each, joined by one space; ``words`` numbers the words of all of them in a row."""
+    sizes = ends[words] - starts[words] + 1
+    out = np.append(data, np.uint8(32))[expand(starts[words], sizes)]
+    after = np.cumsum(sizes)
+    out[after - 1] = 32
+    last = np.cumsum(counts)[counts > 0] - 1
+    total = np.diff(np.concatenate([[0], after])[np.concatenate([[0], np.cumsum(counts)])])
+    return binaries(np.delete(out, after[last] - 1), total - (counts > 0))
