@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -23,7 +23,7 @@ WINDOW = 35
 #: Words whose hash can be a minimiser, and windows that travel together at most.
 GRAM, TOGETHER = 8, 256
 #: Bytes of strings that are sorted at a time, and bytes of text that are split into words at a time.
-BUCKET_BYTES, PIECE_BYTES = 4 << 20, 2 << 20
+BUCKET_BYTES, PIECE_BYTES = 4 << 20, 1 << 20
 IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 #: Random numbers for bytes, and odd factors for their places and for the places of words.
 BYTE_NUMBERS = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
@@ -105,7 +105,7 @@ def repeated_in_bucket(strings: pa.Table, window: int) -> pa.Table:
 
 
 def repeated_passages(docs: DataFrame, key: str, text_col: str = "text", window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """(key, first, last) for the runs of words, from ``first`` up to before ``last``, whose windows occur more than once.
+    """(key, first, last) for each run of words, from ``first`` up to before ``last``, that windows occurring more than once cover.
 
     First only minimisers are counted; strings are cut from the texts just where one occurs again.
     Equal strings are then counted before they are shuffled to a bucket, so copies cost one row from
@@ -124,18 +124,19 @@ def repeated_passages(docs: DataFrame, key: str, text_col: str = "text", window:
     schema = StructType([texts.schema["key"], *StructType.fromDDL("kmers array<struct<at: long, windows: long, minimiser: long, times: long>>")])
     places = store(texts.mapInArrow(find, schema), "super_kmers").select("key", F.inline("kmers"))
     shared = store(places.groupBy("minimiser").agg(F.sum("times").alias("n")).where("n > 1").select("minimiser"), "shared_minimisers")
-    places = join_counted(places, shared, "minimiser").groupBy("key").agg(F.collect_list(F.struct("at", "windows", "minimiser")).alias("kmers"))
+    # Three numbers each in one flat list, which takes less memory than structs.
+    places = join_counted(places, shared, "minimiser").groupBy("key").agg(F.flatten(F.collect_list(F.array("at", "windows", "minimiser"))).alias("kmers"))
     places = join_counted(texts, store(places, "shared_places"), "key")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for batch in batches for p in pieces(batch, most=PIECE_BYTES)):
             data, offsets = bytes_of(piece.column("text"))
             starts, ends, row = runs(data, offsets, IN_WORD)
-            found, held = piece.column("kmers").flatten(), pc.list_parent_indices(piece.column("kmers")).to_numpy()
-            at, windows, minimiser = found.flatten()
-            counts = windows.to_numpy() + window - 1
-            words = expand(at.to_numpy() + np.searchsorted(row, held), counts)
-            yield pa.RecordBatch.from_arrays([piece.column("key").take(pa.array(held)), at, minimiser, joined(data, starts, ends, words, counts).cast(pa.string())],
+            at, windows, minimiser = piece.column("kmers").flatten().to_numpy().reshape(-1, 3).T
+            held = pc.list_parent_indices(piece.column("kmers")).to_numpy()[::3]
+            counts = windows + window - 1
+            words = expand(at + np.searchsorted(row, held), counts)
+            yield pa.RecordBatch.from_arrays([piece.column("key").take(pa.array(held)), pa.array(at), pa.array(minimiser), joined(data, starts, ends, words, counts).cast(pa.string())],
                                              ["key", "at", "minimiser", "packed"])
 
     schema = StructType([texts.schema["key"], *StructType.fromDDL("at long, minimiser long, packed string")])
@@ -155,7 +156,11 @@ def repeated_passages(docs: DataFrame, key: str, text_col: str = "text", window:
     alone = many.join(often, "window").select("string", F.col("first").cast("long"), (F.col("first") + window).cast("long").alias("last"))
 
     again = store(again.union(alone), "repeated_windows")
-    return join_counted(packed.select("key", "at", "string"), again, "string").select("key", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last"))
+    found = join_counted(packed.select("key", "at", "string"), again, "string").select("key", (F.col("at") + F.col("first")).alias("first"), (F.col("at") + F.col("last")).alias("last"))
+    in_text = Window.partitionBy("key").orderBy("first", "last")
+    apart = F.coalesce(F.col("first") > F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    merged = found.withColumn("apart", apart).withColumn("run", F.count_if("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    return merged.groupBy("key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def drop_repeated_passages(docs: DataFrame, text_col: str = "text", window: int = WINDOW, words_col: str = "n_words", removed_col: str = "n_removed",
@@ -170,7 +175,7 @@ def drop_repeated_passages(docs: DataFrame, text_col: str = "text", window: int
     """
     names, key, found = docs.columns, free_name(docs, "_row_key"), free_name(docs, "_passages")
     keyed = with_row_key(docs, key)
-    passages = repeated_passages(keyed, key, text_col, window, bucket_bytes).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias(found))
+    passages = repeated_passages(keyed, key, text_col, window, bucket_bytes).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias(found))
     passages = store(passages.withColumnRenamed("key", key), "repeated_passages")
     marked = join_counted(keyed, passages, key, "left").select(*names, found)
 
