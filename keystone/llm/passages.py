@@ -24,6 +24,8 @@ WINDOW = 35
 GRAM, TOGETHER = 8, 256
 #: Bytes of strings that are sorted at a time, and bytes of text that are split into words at a time.
 BUCKET_BYTES, PIECE_BYTES = 4 << 20, 1 << 20
+#: Minimisers up to which a join sends them to every executor: single numbers, 50 MB at most.
+BROADCAST_MINIMISERS = 2_000_000
 IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 #: Random numbers for bytes, and odd factors for their places and for the places of words.
 BYTE_NUMBERS = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
@@ -125,7 +127,7 @@ def repeated_passages(docs: DataFrame, key: str, text_col: str = "text", window:
     places = store(texts.mapInArrow(find, schema), "super_kmers").select("key", F.inline("kmers"))
     shared = store(places.groupBy("minimiser").agg(F.sum("times").alias("n")).where("n > 1").select("minimiser"), "shared_minimisers")
     # Three numbers each in one flat list, which takes less memory than structs.
-    places = join_counted(places, shared, "minimiser").groupBy("key").agg(F.flatten(F.collect_list(F.array("at", "windows", "minimiser"))).alias("kmers"))
+    places = join_counted(places, shared, "minimiser", rows=BROADCAST_MINIMISERS).groupBy("key").agg(F.flatten(F.collect_list(F.array("at", "windows", "minimiser"))).alias("kmers"))
     places = join_counted(texts, store(places, "shared_places"), "key")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +142,9 @@ def repeated_passages(docs: DataFrame, key: str, text_col: str = "text", window:
                                              ["key", "at", "minimiser", "packed"])
 
     schema = StructType([texts.schema["key"], *StructType.fromDDL("at long, minimiser long, packed string")])
-    packed = store(places.select("key", "text", "kmers").mapInArrow(pack, schema).withColumn("string", F.unhex(F.sha2("packed", 256))), "shared_strings")
-    strings = store(packed.groupBy("minimiser", "string", "packed").agg(F.count("*").alias("n")), "distinct_strings")
+    digest = F.unhex(F.sha2("packed", 256)).alias("string")
+    packed = store(places.select("key", "text", "kmers").mapInArrow(pack, schema).select("*", digest), "shared_strings")
+    strings = store(packed.groupBy("minimiser", "packed").agg(F.count("*").alias("n")).select("*", digest), "distinct_strings")
 
     size = F.octet_length("packed")
     crowded = strings.groupBy("minimiser").agg(F.sum(size).alias("bytes")).where(F.col("bytes") > bucket_bytes).select("minimiser", F.lit(True).alias("crowded"))

@@ -53,7 +53,7 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def join_counted(df: DataFrame, other: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join that broadcasts ``other`` if it has at most BROADCAST_ROWS rows, and shuffles both sides beyond that."""
-    small = other.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+def join_counted(df: DataFrame, other: DataFrame, on, how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join that broadcasts ``other`` if it has at most ``rows`` rows, and shuffles both sides beyond that."""
+    small = other.limit(rows + 1).count() <= rows
     return df.join(F.broadcast(other) if small else other, on, how)
