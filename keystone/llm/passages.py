@@ -23,7 +23,7 @@ WINDOW = 35
 #: Words whose hash can be a minimiser, and windows that travel together at most.
 GRAM, TOGETHER = 8, 256
 #: Bytes of strings that are sorted at a time, and bytes of text that are split into words at a time.
-BUCKET_BYTES, PIECE_BYTES = 4 << 20, 1 << 20
+BUCKET_BYTES, PIECE_BYTES = 1 << 20, 1 << 20
 #: Minimisers up to which a join sends them to every executor: single numbers, 50 MB at most.
 BROADCAST_MINIMISERS = 2_000_000
 IN_WORD = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
