@@ -1,13 +1,9 @@
 """Click-stream sessions and stream-fed results.
 
-Two kinds of jobs live here. ``web_events_ingest``, ``click_stream_dedup`` and
-``stream_daily_active_users`` run the Structured Streaming jobs of ``keystone.streaming``
-over the raw files (each to the end of the available input) and return their sinks. The
-session results follow an exact per-row rule for late rows: a row meets the watermark W(r),
-the greatest event_time among rows received strictly earlier minus 10 seconds, and is dropped
-when event_time + 5 minutes <= W(r). Spark's own watermark advances once per micro-batch, so
-those results are computed with the same rule in batch form, where the whole arrival order is
-known; ``keystone.streaming.jobs.sessionize_stream`` is the operational streaming variant.
+The streaming jobs of ``keystone.streaming`` run over the raw files, each to the end of the available
+input, and their sinks are returned. Sessions follow an exact per-row rule for late rows, described in
+``keystone.streaming.sessions``; ``web_session_counts_stream`` is the stream itself, and the reports
+beside it apply the same rule to the stored events at once.
 """
 
 from __future__ import annotations
@@ -16,24 +12,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keystone.operators.dedup import pick_one
-from keystone.operators.prefix import max_before
 from keystone.operators.sessions import sessionize
 from keystone.plans.resumable import STATE_VERSION, input_version
-from keystone.session import reliable_checkpoint, work_path
-from keystone.sources.sinks import jdbc_upsert, publish, write_parquet
+from keystone.session import work_path
+from keystone.sources.sinks import jdbc_upsert
 from keystone.sources.tables import read_table
 from keystone.streaming import jobs
-
-GAP_SECONDS = 300
-WATERMARK_DELAY_SECONDS = 10
-SESSION_COLUMNS = ["ip", "host", "session_start", "session_end", "events"]
+from keystone.streaming.replay import deliveries
+from keystone.streaming.sessions import GAP_SECONDS, closed_sessions, open_sessions, seconds, sessions_of_stream, with_watermark
 
 
 def session_rows(events: DataFrame) -> DataFrame:
     """5-minute-gap sessions per (ip, host); every row counts, repeated deliveries included."""
-    s = sessionize(events, ["ip", "host"], "event_time", GAP_SECONDS)
-    return s.select("ip", "host", "session_start",
-                    (F.col("session_last") + F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")).alias("session_end"), "events")
+    return with_session_end(sessionize(events, ["ip", "host"], "event_time", GAP_SECONDS))
+
+
+def with_session_end(sessions: DataFrame) -> DataFrame:
+    """Sessions with their end, one gap after the last event."""
+    return sessions.select("ip", "host", "session_start", (F.col("session_last") + seconds(GAP_SECONDS)).alias("session_end"), "events")
 
 
 def web_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +48,6 @@ def approx_session_size_quantiles(spark: SparkSession, data_dir: str, accuracy:
                       F.col("_q")[1].cast("bigint").alias("p90"))
 
 
-def with_watermark(events: DataFrame) -> DataFrame:
-    """Add ``watermark`` (W(r)) and ``dropped`` to each row, in arrival order."""
-    seen = max_before(events, "received_at", "event_time", "_max_before")
-    wm = F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
-    late = (F.col("event_time") + F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")) <= wm
-    return seen.withColumn("watermark", wm).withColumn("dropped", F.coalesce(late, F.lit(False))).drop("_max_before")
-
-
 def watermark_dropped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late rows the 10-second watermark excludes from sessionization."""
     marked = with_watermark(read_table(spark, data_dir, "web_events"))
@@ -73,13 +61,15 @@ def counted_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_session_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the closed sessions of the rows the watermark lets through as the session table,
-    with a one-row report of how many late rows were dropped, and return the sessions."""
-    marked = reliable_checkpoint(with_watermark(read_table(spark, data_dir, "web_events")))
-    report = marked.agg(F.count_if("dropped").alias("dropped_rows"), F.count(F.lit(1)).alias("rows"))
-    write_parquet(report, work_path(spark, data_dir, "web_sessions", "dropped_report"))
-    sessions = session_rows(marked.where(~F.col("dropped")))
-    return publish(spark, sessions, work_path(spark, data_dir, "web_sessions", "sessions"), columns=SESSION_COLUMNS)
+    """Run the session stream over the stored events, one quarter's deliveries after another, and
+    return its sessions: those it closed on the way, and at the end of the stream the open ones."""
+    base = work_path(spark, data_dir, "web_sessions_stream", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
+    for _ in deliveries(read_table(spark, data_dir, "web_events"), f"{base}/incoming"):
+        sessions_of_stream(spark, f"{base}/incoming/*", base)
+    # Also finishes what a stopped run had taken delivery of.
+    sessions_of_stream(spark, f"{base}/incoming/*", base)
+    ended = closed_sessions(spark, base).union(open_sessions(spark, base))
+    return with_session_end(ended)
 
 
 def host_session_average_stream(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,

@@ -54,6 +54,12 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended well."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_bucketed(df: DataFrame, table: str, key: str, buckets: int = 16, path: str | None = None,
                    partition_by: Sequence[str] = (), tasks_per_bucket: int | None = None) -> str:
     """Overwrite ``table`` hashed into ``buckets`` buckets on ``key``, sorted by key in each file.
