@@ -262,11 +262,13 @@ def daily_host_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct visitors per (day, host) estimated with HyperLogLog++ (relative standard error
-    ``rsd``; sketches merge map-side, so no per-user shuffle), with exact event counts."""
-    ev = read_table(spark, data_dir, "web_events")
-    return (ev.groupBy(utc_day("event_time").alias("day"), "host")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_estimate"),
-                 F.count_distinct("event_id").alias("events")))
+    ``rsd``; sketches merge map-side, so no per-user shuffle), with exact event counts.
+
+    The two are aggregated apart: beside an exact distinct count, Spark would keep one sketch for
+    every event. Both sides of the join have a row per day and host."""
+    ev = read_table(spark, data_dir, "web_events").select(utc_day("event_time").alias("day"), "host", "user_id", "event_id")
+    visitors = ev.groupBy("day", "host").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_estimate"))
+    return visitors.join(ev.groupBy("day", "host").agg(F.count_distinct("event_id").alias("events")), ["day", "host"])
 
 
 EVENTS_BY_BROWSER_DAILY_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["games", "web", "activity", "experiments", "finance", "matches", "actors", "quality", "streams", "registry", "publishing"]
+PLAN_MODULES = ["games", "web", "activity", "experiments", "finance", "matches", "actors", "quality", "streams", "registry", "publishing", "significance"]
 
 
 def jobs_with_sql() -> list[tuple[str, object, str]]:
