@@ -39,8 +39,8 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions and exact distances of (close to) the ``k`` nearest rows of each query.
+def scan(queries: np.ndarray, rows: np.ndarray, keys: np.ndarray, rotation: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and exact distances of (close to) the ``k`` nearest rows of each query; of equally near ones the smaller key comes first.
 
     After a random rotation every block of dimensions carries its share of a distance, so a
     partial distance estimates the whole one. The candidates that look best after the first
@@ -61,8 +61,8 @@ def scan(queries: np.ndarray, rows: np.ndarray, rotation: np.ndarray, k: int) ->
             near = partial * size / seen <= bound * (1 + (CERTAINTY / np.sqrt(seen) if seen < size else 1e-9)) ** 2
             left, partial = left[near], partial[near]
         distances = np.sqrt(((rows[left] - query) ** 2).sum(1))
-        order = np.lexsort((left, distances))[:k]
-        yield left[order], distances[order]
+        order = np.lexsort((keys[left], distances))[:k]
+        yield keys[left[order]], distances[order]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -127,8 +127,8 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         keys, out = rows["key"].to_numpy(), []
         if len(keys) and len(queries):
-            found = scan(_matrix(queries["vector"], size), _matrix(rows["vector"], size), rotation, k + 1)
-            out = [(np.full(len(at), q), keys[at], score) for q, (at, score) in zip(queries["key"].to_numpy(), found)]
+            found = scan(_matrix(queries["vector"], size), _matrix(rows["vector"], size), keys, rotation, k + 1)
+            out = [(np.full(len(near), q), near, score) for q, (near, score) in zip(queries["key"].to_numpy(), found)]
         q, key, score = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [])
         return pa.table({"query": pa.array(q, pa.int64()), "key": pa.array(key, pa.int64()), "score": pa.array(score, pa.float64())})
 

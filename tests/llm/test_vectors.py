@@ -29,3 +29,14 @@ def test_odd_vectors_take_no_part(spark):
     rows = nearest_neighbours(df, "true").orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in rows] == [(6, 1, 7, 0.0), (6, 2, 8, 2.0), (7, 1, 6, 0.0), (7, 2, 8, 2.0), (8, 1, 6, 2.0), (8, 2, 7, 2.0)]
     assert nearest_neighbours(df.limit(0), "true").count() == 0
+
+
+def test_ties_go_to_the_smaller_id(spark):
+    vectors = np.random.default_rng(4).integers(-2, 3, (400, 4)).astype(float)
+    vectors[~vectors.any(1)] = 1.0
+    df = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)], SCHEMA).repartition(5)
+    found = nearest_neighbours(df, "vec_id % 30 = 0", probed=1.0).toPandas()
+    for query, rows in found.groupby("query_id"):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        assert list(rows.sort_values("rank").id) == list(np.lexsort((np.arange(400), distance))[:10])
