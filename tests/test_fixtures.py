@@ -1,5 +1,5 @@
 """Jobs run end to end over tiny tables written by the test (all rows are made up for the
-tests): a team listed twice, and one user's events on two days."""
+tests): teams listed several times, and one user's events on two days."""
 
 import datetime as dt
 
@@ -7,15 +7,20 @@ from keystone.plans import games, streams, web
 from keystone.sources.tables import TABLE_SCHEMAS
 
 
-def test_team_vertex_from_the_greatest_nickname(spark, tmp_path):
-    teams = spark.createDataFrame([(77, "PLM", "Plumbers", "Port Alder", "Quay Hall", 1931),
-                                   (77, "PLM", "Old Plumbers", "Port Alder", "Quay Hall", 1931)],
-                                  TABLE_SCHEMAS["teams"])
-    teams.write.parquet(str(tmp_path / "teams.parquet"))
-    rows = games.team_vertices(spark, str(tmp_path)).collect()
-    assert len(rows) == 1 and rows[0].identifier == 77 and rows[0].type == "team"
-    assert rows[0].properties == {"abbreviation": "PLM", "nickname": "Plumbers", "city": "Port Alder",
-                                  "arena": "Quay Hall", "year_founded": "1931"}
+def test_vertices_take_one_whole_row_of_each_team(spark, tmp_path):
+    def team(number, nickname, arena, city, founded=2001):
+        return number, f"T{number}", nickname, city, arena, founded
+
+    listed = [team(1, "Zinc", "A Hall", "North"), team(1, "Zinc", "B Hall", "East"), team(1, "zinc", "A Court", "West", None), team(1, "Zebra", "Z Hall", "South"),
+              team(2, "Élan", "Dome", "Ouest"), team(2, "Elan", "Field", "Nord"), team(3, "Solo", "Yard", "Mid")]
+    for order in (listed, listed[::-1]):  # the order of rows must not matter
+        folder = tmp_path / f"first_{order[0][0]}"
+        spark.createDataFrame(order, TABLE_SCHEMAS["teams"]).write.parquet(str(folder / "teams.parquet"))
+        found = {r.identifier: r.properties for r in games.team_vertices(spark, str(folder)).collect()}
+        assert {n: (p["city"], p["year_founded"]) for n, p in found.items()} == {1: ("West", None), 2: ("Ouest", "2001"), 3: ("Mid", "2001")}
+    tied = [team(4, "Same", "Arena 1", "Old"), team(4, "Same", "Arena 2", "New"), team(4, "Less", "Arena 9", "Other")]
+    spark.createDataFrame(tied, TABLE_SCHEMAS["teams"]).write.parquet(str(tmp_path / "tied" / "teams.parquet"))
+    assert [r.properties["city"] for r in games.team_vertices(spark, str(tmp_path / "tied")).collect()] == ["New"]
 
 
 def test_user_vertex_and_cumulated_days(spark, tmp_path):
