@@ -11,10 +11,10 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from keystone.plans import actors, activity, experiments, finance, games, matches, publishing, quality, registry, significance, streams, web
+from keystone.plans import accounts, actors, activity, experiments, finance, games, matches, publishing, quality, registry, significance, streams, web
 from keystone.session import get_session
 
-MODULES = [games, web, activity, experiments, significance, finance, matches, actors, registry, quality, publishing, streams]
+MODULES = [games, web, accounts, activity, experiments, significance, finance, matches, actors, registry, quality, publishing, streams]
 # Helpers in the plan modules that also take (spark, data_dir) but are building blocks, not reports.
 BUILDING_BLOCKS = {"box_scores", "events_once", "devices_once", "subscriptions_once", "expenses_once",
                    "films_once", "user_events", "user_sessions", "bucketed_tables", "load_bucketed_tables",
