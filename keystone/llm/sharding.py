@@ -51,15 +51,15 @@ def number_slots(df: DataFrame, shard_col: str = "shard", slot_col: str = "slot"
     task. The rows are kept in the shared folder first, which fixes the numbers for any retry;
     pass only the columns needed. NULL shards are numbered as one more shard.
     """
-    row, block, start = (free_name(df, x) for x in ("_row", "_block", "_start"))
+    row, block, start, own, part, count = (free_name(df, x) for x in ("_row", "_block", "_start", "_shard", "_part", "_count"))
     rows = reliable_checkpoint(df.withColumn(row, F.monotonically_increasing_id()))
     rows = rows.withColumn(block, F.pmod(F.shiftright(row, 33), F.lit(SLOT_BLOCKS)))
-    counts = rows.groupBy(F.col(shard_col).alias("_s"), F.col(block).alias("_b")).agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_s", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(start))
+    counts = rows.groupBy(F.col(shard_col).alias(own), F.col(block).alias(part)).agg(F.count("*").alias(count))
+    earlier = Window.partitionBy(own).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(own, part, F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(start))
     within = F.row_number().over(Window.partitionBy(shard_col, block).orderBy(row))
-    joined = rows.withColumn(row, within).join(starts, F.col(shard_col).eqNullSafe(F.col("_s")) & (F.col(block) == F.col("_b")))
-    return joined.withColumn(slot_col, F.col(start) + F.col(row) - 1).drop(row, block, start, "_s", "_b")
+    joined = rows.withColumn(row, within).join(starts, F.col(shard_col).eqNullSafe(F.col(own)) & (F.col(block) == F.col(part)))
+    return joined.withColumn(slot_col, F.col(start) + F.col(row) - 1).drop(row, block, start, own, part)
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

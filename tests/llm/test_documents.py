@@ -44,7 +44,7 @@ def test_shards_are_stable_weighted_and_gapless(spark):
 
 
 def test_shards_of_repeated_null_keys_and_no_rows(spark):
-    rows = spark.createDataFrame([(None, "a")] * 5 + [(1, "b")], "k int, _row string")
+    rows = spark.createDataFrame([(None, "a", "", "", "")] * 5 + [(1, "b", "", "", "")], "k int, _row string, _s string, _shard string, _part string")
     placed = sharding.number_slots(sharding.assign_shards(rows, ["k"], [1.0] * 4))
     assert placed.where("k is null").select("shard").distinct().count() == 1 and placed.count() == 6
     assert sharding.number_slots(sharding.assign_shards(rows.limit(0), ["k"], [1.0])).count() == 0
