@@ -16,7 +16,7 @@ from keystone.operators.sessions import sessionize
 from keystone.plans.resumable import STATE_VERSION, input_version
 from keystone.session import work_path
 from keystone.sources.sinks import jdbc_upsert
-from keystone.sources.tables import read_table
+from keystone.sources.tables import read_table, table_path
 from keystone.streaming import jobs
 from keystone.streaming.replay import deliveries
 from keystone.streaming.sessions import GAP_SECONDS, closed_sessions, open_sessions, seconds, sessions_of_stream, with_watermark
@@ -117,6 +117,14 @@ def host_session_pairwise_average(spark: SparkSession, data_dir: str) -> DataFra
     return halving_average(counted_sessions(spark, data_dir), "host", "events")
 
 
+def event_files(data_dir: str) -> str:
+    """The stored events for a file stream, whether the table is one file or a folder of files.
+
+    It is a pattern that only the table's own path matches: a stream takes a plain path for a folder.
+    """
+    return table_path(data_dir, "web_events")[:-1] + "[t]"
+
+
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users per host, maintained by the streaming job with late rows accepted
     until 72 hours after the start of their event day."""
@@ -140,7 +148,7 @@ def web_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming first-arrival deduplication and return the deduplicated table."""
     base = work_path(spark, data_dir, "click_stream_dedup", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
-    jobs.dedup_click_stream(spark, data_dir, base + "/events", base + "/checkpoint", file_glob="web_events.parquet")
+    jobs.dedup_click_stream(spark, event_files(data_dir), base + "/events", base + "/checkpoint", file_glob="*")
     return spark.read.parquet(base + "/events").select(*jobs.EVENT_COLUMNS)
 
 

@@ -4,6 +4,7 @@ with the batch sessions, and a replayed upsert batch leaves the table unchanged.
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from keystone.plans import streams
@@ -48,6 +49,12 @@ def test_rerun_reads_a_replaced_file(spark, sf0001, tmp_path):
     assert counts == [job(spark, sf0001).count() for job in jobs_run]
 
 
+@pytest.mark.parametrize("job", [streams.click_stream_dedup])
+def test_stream_reads_a_table_of_several_files(spark, sf0001, tmp_path, job):
+    spark.read.parquet(f"{sf0001}/web_events.parquet").repartition(3).write.parquet(f"{tmp_path}/web_events.parquet")
+    assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf0001).collect()))
+
+
 def test_session_stream_matches_batch(spark, tmp_path):
     origin = dt.datetime(2023, 1, 1)
     rows = [("10.1.0.7", "a.example", 5), ("10.1.0.7", "a.example", 47), ("10.1.0.7", "a.example", 200),
