@@ -129,8 +129,7 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distinct users per host, maintained by the streaming job with late rows accepted
     until 72 hours after the start of their event day."""
     base = work_path(spark, data_dir, "stream_daily_active_users", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
-    jobs.daily_active_users_stream(spark, data_dir, base + "/table", base + "/checkpoint",
-                                   file_glob="web_events.parquet")
+    jobs.daily_active_users_stream(spark, event_files(data_dir), base + "/table", base + "/checkpoint", file_glob="*")
     daily = spark.read.parquet(base + "/table/daily")
     return daily.select(F.col("day").cast("date"), "host", F.col("active_users").cast("bigint"))
 
