@@ -138,8 +138,7 @@ def web_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming ingest (validation, quarantine, first-arrival dedup, day partitions,
     checkpointed) over the raw events and return the clean table."""
     base = work_path(spark, data_dir, "web_events_ingest", STATE_VERSION, input_version(spark, f"{data_dir}/web_events.parquet"))
-    jobs.ingest_web_events(spark, data_dir, base + "/clean", base + "/quarantine", base + "/checkpoint",
-                           file_glob="web_events.parquet")
+    jobs.ingest_web_events(spark, event_files(data_dir), base + "/clean", base + "/quarantine", base + "/checkpoint", file_glob="*")
     clean = spark.read.parquet(base + "/clean")
     return clean.select(*jobs.EVENT_COLUMNS, F.col("day").cast("date"))
 

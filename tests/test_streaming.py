@@ -49,7 +49,7 @@ def test_rerun_reads_a_replaced_file(spark, sf0001, tmp_path):
     assert counts == [job(spark, sf0001).count() for job in jobs_run]
 
 
-@pytest.mark.parametrize("job", [streams.click_stream_dedup, streams.stream_daily_active_users])
+@pytest.mark.parametrize("job", [streams.click_stream_dedup, streams.stream_daily_active_users, streams.web_events_ingest])
 def test_stream_reads_a_table_of_several_files(spark, sf0001, tmp_path, job):
     spark.read.parquet(f"{sf0001}/web_events.parquet").repartition(3).write.parquet(f"{tmp_path}/web_events.parquet")
     assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf0001).collect()))
