@@ -3,9 +3,11 @@
 import hashlib
 import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keystone.llm import bpe, decontamination, language, line_dedup, secrets, sharding, simhash, toxicity, training_order
+from keystone.llm.storage import store
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, line string, _text string"
 ODD = [None, "", " \n\t ", "...", "ÉCOLE İstanbul ΣΑΣ", "a", "<|endoftext|>x don't", "\x1c\x85 日本語", "word " * 30_000]
@@ -141,6 +144,36 @@ def test_near_duplicates_that_share_an_id_or_have_none(spark, unnamed_docs):
     assert sorted(r.text for r in kept.collect()) == sorted({r.text for r in unnamed_docs.collect()})
 
 
+def test_similar_text_counts_all_edits(spark):
+    rng = np.random.default_rng(5)
+    words = ["a", "b", "ab", "abc", "cab", "é日"]
+    pairs = []
+    for _ in range(3000):
+        line = list(rng.choice(words, rng.integers(1, 12)))
+        at, to = sorted(rng.integers(0, len(line) + 1, 2))
+        pairs.append((" ".join(line), " ".join(line[:at] + list(rng.choice(words, rng.integers(1, 3))) + line[to:])))
+    found = spark.createDataFrame(pairs, "a string, b string").select(line_dedup.similar_text("a", "b").alias("found"), F.expr(
+        "levenshtein(a, b) <= floor(greatest(char_length(a), char_length(b)) * 0.2)").alias("exact"))
+    assert found.where("found != exact").count() == 0 and 300 < found.where("exact").count() < 2700
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 20])
+def test_blocks_that_occur_once_are_left_out(size):
+    rows = pa.RecordBatch.from_pydict({"block": [1, 2, 2, 3, 4, 4, 4, 4, 5, 6, 6], "line": list(range(11))})
+    found = line_dedup.repeated_blocks(iter([rows.slice(at, size) for at in range(0, 11, size)]))
+    assert [line for batch in found for line in batch["line"].to_pylist()] == [1, 2, 4, 5, 6, 7, 9, 10]
+
+
+def test_stored_tables_leave_no_shuffled_rows_on_disk(spark):
+    files = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles())
+                     if f.getName().startswith("shuffle")}
+    before, until = files(), time.time() + 20
+    stored = store(spark.range(1000).repartition(4, "id"), "numbers")
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before and stored.count() == 1000
+
+
 def test_line_groups_are_those_of_all_similar_pairs(spark):
     rng = np.random.default_rng(8)
     lines = []
