@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keystone.session import shared_dir
 from keystone.sources.sinks import write_parquet
 from keystone.sources.tables import TABLE_COLUMNS
 from keystone.streaming.jobs import run
@@ -55,14 +57,18 @@ def decode_click_queue(messages: DataFrame, accepted_path: str, rejected_path: s
 
     Accepted rows get the columns of web_events. Rejected messages are stored with their original
     bytes and the reason. Each batch writes folders of its own, so repeating one adds nothing.
+    Messages are decoded once, into a stored table that both outputs are read from: held in
+    memory, all the text of a large compressed file would be read back by one task.
     """
     names = [name for name, _ in TABLE_COLUMNS["web_events"]]
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        decoded = decode(batch.select("value")).persist()
+        stored = f"{shared_dir(batch.sparkSession)}/keystone/tables/decoded-{uuid.uuid4().hex}"
+        found = decode(batch.select("value"))
+        write_parquet(found.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))), stored)
+        decoded = batch.sparkSession.read.schema(found.schema).parquet(stored)
         write_parquet(decoded.where("reason is null").select(*names), f"{accepted_path}/batch_id={number}")
         write_parquet(decoded.where("reason is not null").select("value", "reason"), f"{rejected_path}/batch_id={number}")
-        decoded.unpersist()
 
     return run(messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

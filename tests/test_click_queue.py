@@ -36,3 +36,12 @@ def test_damaged_messages_are_set_aside_with_their_bytes(spark, tmp_path):
     rejected = spark.read.parquet(paths[1]).collect()
     key = lambda x: (x[0], x[1] or b"")
     assert sorted([(r.reason, r.value and bytes(r.value)) for r in rejected], key=key) == sorted([(why, m or None) if m is None else (why, m) for why, ms in BAD.items() for m in ms], key=key)
+
+
+def test_no_output_is_read_from_messages_held_in_memory(spark, tmp_path, monkeypatch):
+    plans, write = [], queue.write_parquet
+    monkeypatch.setattr(queue, "write_parquet", lambda df, path: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, path)))
+    spark.createDataFrame([(bytearray(message()),), (bytearray(b"{}"),)], "value binary").write.parquet(f"{tmp_path}/in")
+    queue.decode_click_queue(queue.read_messages(spark, f"{tmp_path}/in"), *[str(tmp_path / name) for name in ("accepted", "rejected", "checkpoint")])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("accepted", "rejected")] == [1, 1]
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
