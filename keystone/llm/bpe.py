@@ -9,7 +9,6 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: Encoded pieces that a task keeps for reuse; it starts anew beyond that.
-PIECES_KEPT = 300_000
-CHARACTERS_AT_ONCE = 8_000_000
+PIECES_KEPT = 200_000
+#: Characters whose new words are merged together. More are faster, but every task holds them in memory.
+CHARACTERS_AT_ONCE = 2_000_000
 
 
 #: Symbols are below this, so a pair of them is one integer. The two highest are never in a vocabulary.
@@ -131,18 +131,22 @@ class WordEncoder:
     def encode_batch(self, texts: list[str]) -> Iterator[str]:
         """Each text's decimal token ids, joined by spaces.
 
-        All words of the texts that are not known yet go through the merges together.
+        All words of the texts that are not known yet go through the merges together. Texts are
+        cut once to find those and once more to be put together, so that their pieces never all
+        lie in memory.
         """
         if len(self.known) > PIECES_KEPT:
             self.known, self.words = {}, {}
-        cut = [pieces(text) for text in texts]
-        split = {piece: self._words(piece) for piece in set(chain.from_iterable(cut)) - self.known.keys()}
+        found: set[str] = set()
+        for text in texts:
+            found.update(pieces(text))
+        split = {piece: self._words(piece) for piece in found - self.known.keys()}
         new = list({w for parts in split.values() for w in parts if isinstance(w, str)} - self.words.keys())
         self.words.update(zip(new, (" ".join(map(str, ids)) for ids in self.merges.apply([*map(self._symbols, new)]))))
         for piece, parts in split.items():
             self.known[piece] = " ".join([self.words[part] if isinstance(part, str) else str(part) for part in parts])
-        for found in cut:
-            yield " ".join(filter(None, map(self.known.__getitem__, found)))
+        for text in texts:
+            yield " ".join(filter(None, map(self.known.__getitem__, pieces(text))))
 
     def decode(self, ids: str) -> str:
         """The tokens' strings joined by spaces, special tokens included."""

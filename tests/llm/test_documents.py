@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -266,6 +267,18 @@ def test_training_shards_hold_every_token_in_permuted_order(spark, tmp_path):
     assert sorted(decoded) == sorted(t or "" for t in texts)
 
 
+def test_encoding_many_texts_holds_few_of_their_pieces():
+    texts = pa.array(["the cat sat on a mat " * 5_000] * 50)
+    coder = bpe.WordEncoder(bpe.tokenizer_file())
+    tracemalloc.start()
+    try:
+        lengths = {len(ids.split()) for ids in bpe.encoded(texts, coder)}
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(lengths) == 1 and most < 20e6
+
+
 def test_training_order_of_rows_divided_anew_at_each_read(spark, tmp_path):
     chance = F.udf(lambda: int.from_bytes(os.urandom(3), "big"), "int").asNondeterministic()
     docs = docs_of(spark, random_texts(200)).withColumn("chance", chance()).repartition(5, "chance")
