@@ -279,6 +279,15 @@ def test_encoding_many_texts_holds_few_of_their_pieces():
     assert len(lengths) == 1 and most < 20e6
 
 
+def test_training_order_shuffles_only_a_part_of_the_sequences_at_a_time(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(training_order, "store", lambda df, name: stored.append((name, store(df, name))) or stored[-1][1])
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = training_order.write_in_training_order(docs_of(spark, random_texts(200)), f"file://{tmp_path}/shards", ranks, key=1, length=16, per_shard=50).toPandas()
+    assert sorted(rows.slot) == list(range(len(rows))) and len(list((tmp_path / "shards").iterdir())) == rows.shard.nunique()
+    assert max(df.count() for name, df in stored if name == "training_order") < len(rows) / 2
+
+
 def test_training_order_of_rows_divided_anew_at_each_read(spark, tmp_path):
     chance = F.udf(lambda: int.from_bytes(os.urandom(3), "big"), "int").asNondeterministic()
     docs = docs_of(spark, random_texts(200)).withColumn("chance", chance()).repartition(5, "chance")
