@@ -159,10 +159,17 @@ def test_similar_text_counts_all_edits(spark):
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 20])
-def test_blocks_that_occur_once_are_left_out(size):
-    rows = pa.RecordBatch.from_pydict({"block": [1, 2, 2, 3, 4, 4, 4, 4, 5, 6, 6], "line": list(range(11))})
-    found = line_dedup.repeated_blocks(iter([rows.slice(at, size) for at in range(0, 11, size)]))
-    assert [line for batch in found for line in batch["line"].to_pylist()] == [1, 2, 4, 5, 6, 7, 9, 10]
+def test_blocks_that_occur_once_are_left_out(spark, size):
+    rows = [(block, line, 9, 0) for line, block in enumerate([1, 2, 2, 3, 4, 4, 4, 4, 5, 6, 6])]
+    found = line_dedup.repeated_blocks(spark.createDataFrame(rows, "block long, line long, size int, marks long").repartition(size)).collect()
+    assert sorted({line for r in found for line in (r.line, r.other_line)}) == [1, 2, 4, 5, 6, 7, 9, 10]
+
+
+def test_lines_of_a_large_block_have_one_partner_each(spark):
+    placed = spark.range(3000).selectExpr("id % 3 block", "id line", "cast(id % 7 as int) size", "0L marks")
+    found = line_dedup.repeated_blocks(placed)
+    assert found.count() == 2997 and found.select("line").distinct().count() == 2997
+    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().toString())
 
 
 def test_stored_tables_leave_no_shuffled_rows_on_disk(spark):
